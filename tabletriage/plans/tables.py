@@ -113,7 +113,7 @@ def missing_value_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_all(frames)
 
 
-def _missing_alerts_sql(tables=DOMAIN_TABLES) -> str:
+def missing_alerts_sql(tables=DOMAIN_TABLES) -> str:
     parts = []
     for table in tables:
         for name, kind in DOMAIN_COLUMNS[table].items():
@@ -129,7 +129,7 @@ def _missing_alerts_sql(tables=DOMAIN_TABLES) -> str:
             f"CASE WHEN missing_pct > 50 THEN 'high' ELSE 'medium' END AS severity FROM m WHERE missing_pct > 25")
 
 
-MISSING_VALUE_ALERTS_SQL = _missing_alerts_sql()
+MISSING_VALUE_ALERTS_SQL = missing_alerts_sql()
 
 
 def file_overview_by_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
