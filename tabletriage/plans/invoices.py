@@ -29,9 +29,15 @@ def invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TABLE)
 
 
-def current_invoices(df: DataFrame) -> DataFrame:
-    """One row per invoice: its latest version."""
-    return business.latest_rows(df.select(*CURRENT_COLUMNS), ["invoice_id"], [F.col("updated_at")])
+def current_invoices(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per invoice: its latest version, carrying only ``columns`` (default: the current-table columns).
+
+    Choosing the columns up front keeps the per-key aggregate narrow: fields
+    inside its value struct cannot be pruned after it.
+    """
+    keep = ["invoice_id", "updated_at"] + [c for c in (columns or CURRENT_COLUMNS) if c not in ("invoice_id",
+                                                                                                "updated_at")]
+    return business.latest_rows(df.select(*keep), ["invoice_id"], [F.col("updated_at")])
 
 
 def amount_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +139,7 @@ LATEST_INVOICE_STATUS_SQL = _LATEST_SQL
 
 def overdue_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and amount of invoices whose current status is overdue."""
-    current = current_invoices(invoices(spark, tables_dir))
+    current = current_invoices(invoices(spark, tables_dir), ["status", "amount"])
     return business.overdue_totals(current)
 
 
@@ -146,7 +152,8 @@ FROM cur WHERE lower(trim(status)) = 'overdue'
 
 def overdue_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: currently overdue invoices, their amount and the oldest due date."""
-    current = current_invoices(invoices(spark, tables_dir)).filter(business.is_overdue(F.col("status")))
+    current = current_invoices(invoices(spark, tables_dir), ["customer_id", "status", "amount", "due_date"]) \
+        .filter(business.is_overdue(F.col("status")))
     from tabletriage.functions.columns import exact_sum
     return current.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("overdue_invoices"),
@@ -165,7 +172,7 @@ FROM cur WHERE lower(trim(status)) = 'overdue' GROUP BY customer_id
 
 def invoice_amount_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoiced amount of current invoices per calendar month, with the change from the previous month."""
-    current = current_invoices(invoices(spark, tables_dir))
+    current = current_invoices(invoices(spark, tables_dir), ["invoice_date", "amount"])
     trend = business.period_trend(current, "invoice_date", "amount", value_name="amount",
                                   extra={"invoices": F.count(F.lit(1))})
     return trend.select("period", "invoices", "amount", "previous_amount", "change")
