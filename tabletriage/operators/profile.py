@@ -96,18 +96,28 @@ def profile_with_shares(df: DataFrame, by: Sequence[str] = (), columns: Iterable
     })
 
 
+def approx_distinct(c, lg_k: int = 14):
+    """Estimated distinct non-null values of ``c`` from an HLL sketch with 2**lg_k buckets.
+
+    The sketch is a compact object buffer merged map-side, whatever the column
+    count. Relative standard error is about 1.04 / sqrt(2**lg_k) (0.8% at the
+    default); small counts are exact.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
 def approx_uniqueness(df: DataFrame, by: Sequence[str] = (), columns: Iterable[str] | None = None,
-                      rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct values per column (HyperLogLog++), null counting as one; rows exact.
+                      lg_k: int = 14) -> DataFrame:
+    """Estimated distinct values per column (null counting as one) with exact row counts.
 
     One aggregate with a fixed-size sketch per column and group: no Expand and
-    no shuffle of values, so it suits very wide or very large tables. With the
-    default ``rsd`` of 1% the estimate stays well inside 5% of the exact count.
+    no shuffle of values, so it suits very wide or very large tables. At the
+    default size the estimate stays well inside 5% of the exact count.
     """
     cols = _columns(df, by, columns)
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, (name, dtype) in enumerate(cols):
-        aggs.append((F.approx_count_distinct(value_key(name, dtype), rsd)
+        aggs.append((approx_distinct(value_key(name, dtype), lg_k)
                      + F.max(qcol(name).isNull().cast("long"))).alias(f"__d{i}"))
     wide = df.groupBy(*[qcol(b) for b in by]).agg(*aggs)
     entries = [F.struct(F.lit(name).alias("column_name"), F.col(f"__d{i}").alias("distinct_values"))

@@ -25,10 +25,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    """Stack frames by column name, pairing them as a balanced tree.
+
+    Each ``unionByName`` analyses the plan built so far; pairing keeps that
+    work at n log n instead of n squared for many parts.
+    """
+    level = list(frames)
+    while len(level) > 1:
+        level = [level[i].unionByName(level[i + 1]) if i + 1 < len(level) else level[i]
+                 for i in range(0, len(level), 2)]
+    return level[0]
 
 
 def sql_text_columns(columns: dict[str, str]) -> list[str]:

@@ -12,7 +12,8 @@ Outputs, under the folders given:
 * ``output_root/file_category=…/source_file=…/``: each processed file's cleaned
   rows (CSV with a header, or Parquet), replaced per file on re-runs.
 * ``reports_root/files``: one status row per file; ``insights`` and
-  ``alerts``: one row per figure and per alert; ``summary_report``: the
+  ``alerts``: one row per figure and per alert, each kept as committed
+  versions (see ``tabletriage.plans.stores``); ``summary_report``: the
   one-row run summary as JSON; ``category_reports/file_category=…``: one
   nested JSON record per file.
 """
@@ -22,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,7 @@ from tabletriage.operators.insights import INSIGHT_COLUMNS, category_insights
 from tabletriage.operators.profile import profile_with_shares
 from tabletriage.operators.quality import ALERT_COLUMNS, generate_alerts
 from tabletriage.plans.catalog import union_all
+from tabletriage.plans.stores import commit, read_current
 from tabletriage.sources import sinks
 from tabletriage.sources.readers import ORDER, SOURCE_FILE, LandingScan, scan_folder, states_frame
 
@@ -43,6 +46,8 @@ INSIGHTS_SCHEMA = ("source_file string, file_category string, position int, metr
 ALERTS_SCHEMA = ("source_file string, file_category string, column_name string, type string, severity string, "
                  "affected_rows bigint, message string")
 BOOKKEEPING = [SOURCE_FILE, "file_category"]
+# Jobs planned or submitted at once (one per group and category).
+WRITE_THREADS = 8
 
 
 def _now() -> dt.datetime:
@@ -119,18 +124,30 @@ class FolderRun:
                                                   "completeness_pct double, uniqueness_pct double")
         return union_all(parts)
 
+    def _parts(self, build) -> list[DataFrame]:
+        """``build(frame, category)`` for every group and category, planned concurrently."""
+        pairs = [(category, frame) for _, category, frame in self._by_category()]
+        with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+            return list(pool.map(lambda p: build(p[1], p[0]), pairs))
+
+    def alert_parts(self) -> list[DataFrame]:
+        """Alerts of each group and category: missing values on every column plus business alerts."""
+        return self._parts(lambda frame, category: generate_alerts(frame, category, by=[SOURCE_FILE]).select(
+            SOURCE_FILE, F.lit(category).alias("file_category"), *ALERT_COLUMNS))
+
+    def insight_parts(self) -> list[DataFrame]:
+        """Display insights of each group and category."""
+        return self._parts(lambda frame, category: category_insights(frame, category, by=[SOURCE_FILE]).select(
+            SOURCE_FILE, F.lit(category).alias("file_category"), *INSIGHT_COLUMNS))
+
     def alerts(self) -> DataFrame:
         """Missing-value alerts on every column plus each category's business alerts, raw rows."""
-        parts = [generate_alerts(frame, category, by=[SOURCE_FILE])
-                 .select(SOURCE_FILE, F.lit(category).alias("file_category"), *ALERT_COLUMNS)
-                 for _, category, frame in self._by_category()]
+        parts = self.alert_parts()
         return union_all(parts) if parts else self.spark.createDataFrame([], ALERTS_SCHEMA)
 
     def insights(self) -> DataFrame:
         """Each processed file's category figures as labelled display rows."""
-        parts = [category_insights(frame, category, by=[SOURCE_FILE])
-                 .select(SOURCE_FILE, F.lit(category).alias("file_category"), *INSIGHT_COLUMNS)
-                 for _, category, frame in self._by_category()]
+        parts = self.insight_parts()
         return union_all(parts) if parts else self.spark.createDataFrame([], INSIGHTS_SCHEMA)
 
     def files(self) -> DataFrame:
@@ -157,11 +174,14 @@ class FolderRun:
         return out
 
     def write_output(self, output_root: str, fmt: str = "csv") -> list[tuple[list[str], DataFrame]]:
-        """Write every processed file's cleaned rows; returns (files, frame written) per write."""
-        written = []
-        for files, part in self.cleaned(fmt):
-            sinks.write_categorized(part, output_root, fmt)
-            written.append((files, part))
+        """Write every processed file's cleaned rows; returns (files, frame written) per write.
+
+        Each group and category is its own write job, touching only its files'
+        partitions; the jobs run concurrently.
+        """
+        written = self.cleaned(fmt)
+        with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+            list(pool.map(lambda part: sinks.write_categorized(part[1], output_root, fmt), written))
         return written
 
     def close(self) -> None:
@@ -220,17 +240,21 @@ def process_folder(spark: SparkSession, input_root: str, output_root: str, repor
     run = FolderRun(spark, input_root, rules=rules, mode=mode, at=at)
     try:
         run.write_output(output_root, fmt)
-        run.insights().write.mode("overwrite").parquet(f"{reports_root}/insights")
-        run.alerts().write.mode("overwrite").parquet(f"{reports_root}/alerts")
-        run.files().write.mode("overwrite").parquet(f"{reports_root}/files")
+        insights = commit(spark, f"{reports_root}/insights",
+                          run.insight_parts() or spark.createDataFrame([], INSIGHTS_SCHEMA))
+        alerts = commit(spark, f"{reports_root}/alerts", run.alert_parts() or spark.createDataFrame([], ALERTS_SCHEMA))
+        files = commit(spark, f"{reports_root}/files", run.files())
     finally:
         run.close()
-    files = spark.read.parquet(f"{reports_root}/files")
-    publish_reports(files, spark.read.parquet(f"{reports_root}/insights"),
-                    spark.read.parquet(f"{reports_root}/alerts"), reports_root, run.at)
+    publish_reports(files, insights, alerts, reports_root, run.at)
     return files
 
 
+def stored_results(spark: SparkSession, reports_root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The latest committed ``files``, ``insights`` and ``alerts`` tables of a reports folder."""
+    return tuple(read_current(spark, f"{reports_root}/{name}") for name in ("files", "insights", "alerts"))
+
+
 def files_result(files: DataFrame) -> DataFrame:
     """The ``files`` table in the shape users query: status, category, counts, columns and time."""
     return files.select(SOURCE_FILE, "status", "file_category", "row_count", "column_count", "columns",

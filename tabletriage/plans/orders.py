@@ -62,9 +62,9 @@ FROM (SELECT DISTINCT product_sku FROM order_lines)
 
 
 def unique_products_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct non-null product codes of each export file (HyperLogLog++, 1% error)."""
+    """Estimated distinct non-null product codes of each export file (HLL sketch, under 1% error)."""
     return order_lines(spark, tables_dir).groupBy("drop_path").agg(
-        F.approx_count_distinct("product_sku", 0.01).alias("distinct_products"))
+        profile.approx_distinct(F.col("product_sku")).alias("distinct_products"))
 
 
 def sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,17 +1,23 @@
 """Current-state tables kept as committed Parquet versions.
 
-A store is a folder with one sub-folder per version and a ``commits`` table
-listing the versions that finished writing (plus, optionally, the input files
-each version applied). Readers take the newest committed version, so a job
-that dies mid-write leaves the previous state in place and simply runs again.
-Each upsert writes a full new version (copy on write); older versions are
-left for the owner of the folder to expire.
+A store is a folder with one uniquely named sub-folder per version and a
+``commits`` table listing the versions that finished writing (with their
+folder and, optionally, the input files each version applied). Readers take
+the newest committed version, so a job that dies mid-write leaves the previous
+state in place and simply runs again; its partial folder is never read and
+never overwritten. Each upsert writes a full new version (copy on write);
+older versions are left for the owner of the folder to expire.
+
+A version may be written as several parts by concurrent jobs; each part goes
+to its own sub-folder, so no two jobs share an output directory.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +27,9 @@ from tabletriage.operators.business import latest_rows
 from tabletriage.session import work_dir
 
 COMMITS = "commits"
-COMMIT_SCHEMA = "version bigint, committed_at timestamp, applied array<string>"
+COMMIT_SCHEMA = "version bigint, folder string, committed_at timestamp, applied array<string>"
+# Parts of one version written at once.
+PART_THREADS = 8
 
 
 def store_location(spark: SparkSession, name: str, store: str | None = None) -> str:
@@ -35,20 +43,28 @@ def _commits(spark: SparkSession, store: str) -> DataFrame | None:
         return None
 
 
-def latest_version(spark: SparkSession, store: str) -> int | None:
+def _latest(spark: SparkSession, store: str):
     commits = _commits(spark, store)
     if commits is None:
         return None
-    row = commits.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+    return commits.orderBy(F.col("version").desc()).select("version", "folder").first()
+
+
+def latest_version(spark: SparkSession, store: str) -> int | None:
+    row = _latest(spark, store)
+    return None if row is None else int(row["version"])
+
+
+def _read_version(spark: SparkSession, store: str, folder: str) -> DataFrame:
+    return spark.read.option("recursiveFileLookup", "true").parquet(f"{store}/{folder}")
 
 
 def read_current(spark: SparkSession, store: str) -> DataFrame | None:
     """The newest committed version, or None for a store never written."""
-    version = latest_version(spark, store)
-    if version is None:
+    row = _latest(spark, store)
+    if row is None:
         return None
-    return spark.read.parquet(f"{store}/version_{version}")
+    return _read_version(spark, store, row["folder"])
 
 
 def applied_inputs(spark: SparkSession, store: str) -> DataFrame:
@@ -59,14 +75,22 @@ def applied_inputs(spark: SparkSession, store: str) -> DataFrame:
     return commits.select(F.explode("applied").alias("applied")).distinct()
 
 
-def commit(spark: SparkSession, store: str, df: DataFrame, applied: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as the next version, record it, and return the written version."""
+def commit(spark: SparkSession, store: str, data: DataFrame | Sequence[DataFrame],
+           applied: Sequence[str] = ()) -> DataFrame:
+    """Write ``data`` (one DataFrame, or parts with one schema) as the next version; return it read back."""
+    parts = [data] if isinstance(data, DataFrame) else list(data)
     version = (latest_version(spark, store) or 0) + 1
-    target = f"{store}/version_{version}"
-    df.write.mode("overwrite").parquet(target)
-    record = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc), list(applied))], COMMIT_SCHEMA)
+    folder = f"version_{version:06d}_{uuid.uuid4().hex[:12]}"
+    target = f"{store}/{folder}"
+    if len(parts) == 1:
+        parts[0].write.parquet(f"{target}/part_00000")
+    else:
+        with ThreadPoolExecutor(max_workers=PART_THREADS) as pool:
+            list(pool.map(lambda ip: ip[1].write.parquet(f"{target}/part_{ip[0]:05d}"), enumerate(parts)))
+    record = spark.createDataFrame([(version, folder, dt.datetime.now(dt.timezone.utc), list(applied))],
+                                   COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(f"{store}/{COMMITS}")
-    return spark.read.parquet(target)
+    return _read_version(spark, store, folder)
 
 
 def upsert_latest(spark: SparkSession, updates: DataFrame, name: str, keys: Sequence[str], order: Sequence[str],

@@ -32,6 +32,8 @@ ORDER = "__file_order"
 RESERVED = (SOURCE_FILE, "file_category", ORDER)
 # Footer reads submitted at once when probing Parquet files.
 PARQUET_PROBE_THREADS = 8
+# Groups opened at once: each group's inference and measuring jobs are independent of the others.
+GROUP_THREADS = 4
 # Characters Spark's CSV reader treats as blank around a line.
 BLANK = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
@@ -236,6 +238,7 @@ def scan_folder(spark: SparkSession, root: str, only: DataFrame | None = None,
     # One row per file: the listing is file metadata, bounded by the number of files.
     listed = manifest.select(SOURCE_FILE, "path", reader_for(F.col(SOURCE_FILE)).alias("reader")).collect()
     scan = LandingScan(root)
+    tasks: list[tuple[str, list[FileState], T.StructType | None, dict | None]] = []
     by_reader: dict[str, list[FileState]] = defaultdict(list)
     for row in sorted(listed, key=lambda r: r[SOURCE_FILE]):
         state = FileState(row[SOURCE_FILE], row["path"], row["reader"])
@@ -255,8 +258,7 @@ def scan_folder(spark: SparkSession, root: str, only: DataFrame | None = None,
                 state.status, state.row_count, state.columns, state.null_cells = "empty", 0, [], 0
             else:
                 groups[header].append(state)
-        for members in groups.values():
-            _open_group(spark, scan, "csv", members, None, csv_options, persist)
+        tasks += [("csv", members, None, csv_options) for members in groups.values()]
 
     json_files = by_reader.get("json", [])
     if json_files:
@@ -270,8 +272,7 @@ def scan_folder(spark: SparkSession, root: str, only: DataFrame | None = None,
                 state.status, state.error = "failed", "not one JSON object per line"
             else:
                 groups[json.dumps(shape["keys"])].append(state)
-        for members in groups.values():
-            _open_group(spark, scan, "json", members, None, json_options, persist)
+        tasks += [("json", members, None, json_options) for members in groups.values()]
 
     parquet_files = by_reader.get("parquet", [])
     if parquet_files:
@@ -286,6 +287,9 @@ def scan_folder(spark: SparkSession, root: str, only: DataFrame | None = None,
                 key = schema.json()
                 schemas[key] = schema
                 groups[key].append(state)
-        for key, members in groups.items():
-            _open_group(spark, scan, "parquet", members, schemas[key], parquet_options, persist)
+        tasks += [("parquet", members, schemas[key], parquet_options) for key, members in groups.items()]
+
+    with ThreadPoolExecutor(max_workers=GROUP_THREADS) as pool:
+        list(pool.map(lambda t: _open_group(spark, scan, t[0], t[1], t[2], t[3], persist), tasks))
+    scan.groups.sort(key=lambda g: (g.reader, g.files[0]))
     return scan

@@ -29,13 +29,13 @@ from tabletriage.sources.landing import discover_files
 SOURCE_FILE = "source_file"
 
 
-def _replace(spark: SparkSession, store: str, fresh: DataFrame, handled: DataFrame) -> DataFrame:
+def _replace(spark: SparkSession, store: str, fresh: list[DataFrame], handled: DataFrame) -> DataFrame:
     """Stored rows of files not handled now, plus the fresh rows; committed as the next version."""
     current = read_current(spark, store)
     if current is None:
         return commit(spark, store, fresh)
     kept = current.join(handled, SOURCE_FILE, "left_anti")
-    return commit(spark, store, kept.unionByName(fresh))
+    return commit(spark, store, [kept.select(*fresh[0].columns)] + fresh)
 
 
 def pending_files(spark: SparkSession, input_root: str, state_root: str) -> DataFrame:
@@ -67,10 +67,10 @@ def process_new_files(spark: SparkSession, input_root: str, output_root: str, re
         run = FolderRun(spark, input_root, rules=rules, mode=mode, at=at, only=handled)
         try:
             run.write_output(output_root, fmt)
-            _replace(spark, f"{state_root}/insights", run.insights(), handled)
-            _replace(spark, f"{state_root}/alerts", run.alerts(), handled)
+            _replace(spark, f"{state_root}/insights", run.insight_parts() or [run.insights()], handled)
+            _replace(spark, f"{state_root}/alerts", run.alert_parts() or [run.alerts()], handled)
             files = run.files().join(handled, SOURCE_FILE, "left")
-            _replace(spark, f"{state_root}/files", files, handled)
+            _replace(spark, f"{state_root}/files", [files], handled)
         finally:
             run.close()
     files = read_current(spark, f"{state_root}/files")

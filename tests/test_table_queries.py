@@ -84,7 +84,7 @@ def test_approximate_counts_stay_within_bounds(spark, sf001):
 
 def test_approximate_products_per_file(spark, sf001, con=None):
     con = duckdb_for(sf001)
-    exact = dict(con.sql("SELECT drop_path, count(DISTINCT product_sku) FROM order_lines GROUP BY 1").fetchall())
+    exact = dict(con.execute("SELECT drop_path, count(DISTINCT product_sku) FROM order_lines GROUP BY 1").fetchall())
     for row in orders.unique_products_approx(spark, sf001).collect():
         want = exact[row["drop_path"]]
         bound = 1 if want < 20 else 0.05 * want
@@ -94,7 +94,7 @@ def test_approximate_products_per_file(spark, sf001, con=None):
 def test_overview_counts_every_row(spark, sf001):
     con = duckdb_for(sf001)
     for row in tables.dataset_overview(spark, sf001).collect():
-        assert row["row_count"] == con.sql(f"SELECT count(*) FROM {row['table_name']}").fetchone()[0]
+        assert row["row_count"] == con.execute(f"SELECT count(*) FROM {row['table_name']}").fetchone()[0]
         assert row["column_count"] == len(row["columns"])
 
 
@@ -107,10 +107,10 @@ def test_custom_insights_follow_the_rules(spark, sf001):
     shipping_free = [r for r in rows if r["label"] == "Total Shipping"]
     assert not shipping_free
     supplier = by_key[(6, "stock_levels", "supplier")]
-    assert supplier["number"] == con.sql("SELECT count(DISTINCT supplier) FROM stock_levels").fetchone()[0]
+    assert supplier["number"] == con.execute("SELECT count(DISTINCT supplier) FROM stock_levels").fetchone()[0]
     phones = by_key[(7, "contact_records", "phone")]
-    want = con.sql("SELECT count(*) FILTER (WHERE phone IS NULL OR phone = '') * 100.0 / count(*) "
+    want = con.execute("SELECT count(*) FILTER (WHERE phone IS NULL OR phone = '') * 100.0 / count(*) "
                    "FROM contact_records").fetchone()[0]
     assert abs(phones["number"] - want) < 1e-9
     hire = by_key[(4, "staff_roster", "hire_date")]
-    assert hire["number"] is None and hire["value"] == str(con.sql("SELECT min(hire_date) FROM staff_roster").fetchone()[0])
+    assert hire["number"] is None and hire["value"] == str(con.execute("SELECT min(hire_date) FROM staff_roster").fetchone()[0])
