@@ -86,7 +86,8 @@ class FolderRun:
 
     def samples(self) -> DataFrame:
         """``source_file, sample_rows, sample`` for every processed file."""
-        parts = [sample_content(g.ordered, g.columns, ORDER) for g in self.scan.groups]
+        with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+            parts = list(pool.map(lambda g: sample_content(g.ordered, g.columns, ORDER), self.scan.groups))
         if not parts:
             return self.spark.createDataFrame([], "source_file string, sample_rows int, sample string")
         return union_all(parts)
@@ -239,10 +240,15 @@ def process_folder(spark: SparkSession, input_root: str, output_root: str, repor
     """
     run = FolderRun(spark, input_root, rules=rules, mode=mode, at=at)
     try:
-        run.write_output(output_root, fmt)
-        insights = commit(spark, f"{reports_root}/insights",
-                          run.insight_parts() or spark.createDataFrame([], INSIGHTS_SCHEMA))
-        alerts = commit(spark, f"{reports_root}/alerts", run.alert_parts() or spark.createDataFrame([], ALERTS_SCHEMA))
+        run.categories
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            written = pool.submit(run.write_output, output_root, fmt)
+            insights_job = pool.submit(lambda: commit(spark, f"{reports_root}/insights", run.insight_parts()
+                                                      or spark.createDataFrame([], INSIGHTS_SCHEMA)))
+            alerts_job = pool.submit(lambda: commit(spark, f"{reports_root}/alerts", run.alert_parts()
+                                                    or spark.createDataFrame([], ALERTS_SCHEMA)))
+            written.result()
+            insights, alerts = insights_job.result(), alerts_job.result()
         files = commit(spark, f"{reports_root}/files", run.files())
     finally:
         run.close()

@@ -33,7 +33,7 @@ RESERVED = (SOURCE_FILE, "file_category", ORDER)
 # Footer reads submitted at once when probing Parquet files.
 PARQUET_PROBE_THREADS = 8
 # Groups opened at once: each group's inference and measuring jobs are independent of the others.
-GROUP_THREADS = 4
+GROUP_THREADS = 8
 # Characters Spark's CSV reader treats as blank around a line.
 BLANK = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
@@ -137,8 +137,10 @@ def _probe_parquet(spark: SparkSession, paths: list[str]) -> dict[str, tuple[T.S
     """Each Parquet file's schema from its footer, or the error that kept it from being read."""
 
     def probe(path: str):
+        # With corrupt files ignored, a bad footer surfaces as "cannot infer a schema" on the
+        # driver instead of as a failed task.
         try:
-            return path, spark.read.parquet(glob_escape(path)).schema, None
+            return path, spark.read.option("ignoreCorruptFiles", "true").parquet(glob_escape(path)).schema, None
         except Exception as error:
             return path, None, f"{type(error).__name__}: {str(error)[:300]}"
 
@@ -249,45 +251,48 @@ def scan_folder(spark: SparkSession, root: str, only: DataFrame | None = None,
             state.status = "skipped"
 
     csv_files = by_reader.get("csv", [])
-    if csv_files:
-        headers = _first_lines(spark, root, [s.path for s in csv_files])
-        groups: dict[str, list[FileState]] = defaultdict(list)
-        for state in csv_files:
-            header = headers.get(state.source_file)
-            if header is None:
-                state.status, state.row_count, state.columns, state.null_cells = "empty", 0, [], 0
-            else:
-                groups[header].append(state)
-        tasks += [("csv", members, None, csv_options) for members in groups.values()]
-
     json_files = by_reader.get("json", [])
-    if json_files:
-        shapes = _json_shapes(spark, root, [s.path for s in json_files])
-        groups = defaultdict(list)
-        for state in json_files:
-            shape = shapes.get(state.source_file)
-            if shape is None or shape["lines"] == 0:
-                state.status, state.row_count, state.columns, state.null_cells = "empty", 0, [], 0
-            elif shape["objects"] < shape["lines"]:
-                state.status, state.error = "failed", "not one JSON object per line"
-            else:
-                groups[json.dumps(shape["keys"])].append(state)
-        tasks += [("json", members, None, json_options) for members in groups.values()]
-
     parquet_files = by_reader.get("parquet", [])
-    if parquet_files:
-        probed = _probe_parquet(spark, [s.path for s in parquet_files])
-        groups = defaultdict(list)
-        schemas: dict[str, T.StructType] = {}
-        for state in parquet_files:
-            schema, error = probed[state.path]
-            if schema is None:
-                state.status, state.error = "failed", error
-            else:
-                key = schema.json()
-                schemas[key] = schema
-                groups[key].append(state)
-        tasks += [("parquet", members, schemas[key], parquet_options) for key, members in groups.items()]
+    # The three shape-finding passes are independent jobs; run them side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        headers_job = pool.submit(_first_lines, spark, root, [s.path for s in csv_files]) if csv_files else None
+        shapes_job = pool.submit(_json_shapes, spark, root, [s.path for s in json_files]) if json_files else None
+        probed_job = pool.submit(_probe_parquet, spark, [s.path for s in parquet_files]) if parquet_files else None
+        headers = headers_job.result() if headers_job else {}
+        shapes = shapes_job.result() if shapes_job else {}
+        probed = probed_job.result() if probed_job else {}
+
+    groups: dict[str, list[FileState]] = defaultdict(list)
+    for state in csv_files:
+        header = headers.get(state.source_file)
+        if header is None:
+            state.status, state.row_count, state.columns, state.null_cells = "empty", 0, [], 0
+        else:
+            groups[header].append(state)
+    tasks += [("csv", members, None, csv_options) for members in groups.values()]
+
+    groups = defaultdict(list)
+    for state in json_files:
+        shape = shapes.get(state.source_file)
+        if shape is None or shape["lines"] == 0:
+            state.status, state.row_count, state.columns, state.null_cells = "empty", 0, [], 0
+        elif shape["objects"] < shape["lines"]:
+            state.status, state.error = "failed", "not one JSON object per line"
+        else:
+            groups[json.dumps(shape["keys"])].append(state)
+    tasks += [("json", members, None, json_options) for members in groups.values()]
+
+    groups = defaultdict(list)
+    schemas: dict[str, T.StructType] = {}
+    for state in parquet_files:
+        schema, error = probed[state.path]
+        if schema is None:
+            state.status, state.error = "failed", error
+        else:
+            key = schema.json()
+            schemas[key] = schema
+            groups[key].append(state)
+    tasks += [("parquet", members, schemas[key], parquet_options) for key, members in groups.items()]
 
     with ThreadPoolExecutor(max_workers=GROUP_THREADS) as pool:
         list(pool.map(lambda t: _open_group(spark, scan, t[0], t[1], t[2], t[3], persist), tasks))

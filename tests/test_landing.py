@@ -160,3 +160,12 @@ def test_screening_matches_a_plain_reading_of_every_landed_file(spark, sf001, sc
             assert got[0] == want[0], rel
         else:
             assert got == want, rel
+
+
+def test_empty_folder_run_writes_an_empty_summary(spark, scratch):
+    root = os.path.join(scratch, "nothing")
+    os.makedirs(root)
+    files = process_folder(spark, root, os.path.join(scratch, "out"), os.path.join(scratch, "reports"))
+    assert files.count() == 0
+    summary = spark.read.json(os.path.join(scratch, "reports", "summary_report")).collect()
+    assert summary[0]["total_files_processed"] == 0 and summary[0]["critical_alerts"] == 0
