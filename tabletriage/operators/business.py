@@ -1,8 +1,9 @@
 """Business views over the domain tables: current state, totals, trends and rankings.
 
-Re-sent rows and status changes are resolved with keyed aggregates
-(``max_by`` / ``dropDuplicates``) that combine map-side, not with sorts over
-whole tables. Rankings limit per group before any single-partition step.
+Re-sent copies are dropped with a whole-row ``distinct`` over the needed
+columns (a hash aggregate that combines copies map-side); status changes are
+resolved with a keyed ``max_by`` aggregate that keeps one row per key and task
+before the shuffle. Rankings limit per task before any single-partition step.
 """
 
 from __future__ import annotations
@@ -21,9 +22,11 @@ OVERDUE_STATUS = "overdue"
 def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` (compared left to right).
 
-    Planned as a hash aggregate with partial ``max_by``: each task keeps one
-    row per key before the shuffle, so a key with many versions costs one row
-    per task, and no sort of the table is needed.
+    Planned as an aggregate with a partial ``max_by``: each task keeps one row
+    per key before the shuffle, so a key with many versions costs one row per
+    task. The kept row is a struct, which Spark aggregates sort-based (it
+    spills rather than fails on large inputs); pass only the columns needed,
+    because fields inside the struct are not pruned afterwards.
     """
     others = [c for c in df.columns if c not in set(keys)]
     best = F.max_by(F.struct(*[qcol(c) for c in others]), F.struct(*order)).alias("__best")
@@ -31,9 +34,18 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
         *[qcol(k) for k in keys], *[F.col("__best").getField(c).alias(c) for c in others])
 
 
-def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key, for inputs whose rows with equal keys are identical copies."""
-    return df.dropDuplicates(list(keys))
+def dedupe_by_key(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per key, for inputs whose rows with equal keys are identical copies.
+
+    Because copies agree on every column, de-duplicating whole rows of the
+    key plus the ``columns`` needed (default: all) gives the same rows as
+    keeping one row per key. It plans as a hash aggregate on the row, with
+    map-side combining of copies, where keeping "any row per key" needs a
+    sort-based aggregate for text columns; and choosing the columns first
+    lets the scan read only those.
+    """
+    wanted = list(keys) + [c for c in (columns if columns is not None else df.columns) if c not in set(keys)]
+    return df.select(*wanted).distinct()
 
 
 def is_overdue(status: Column) -> Column:

@@ -19,8 +19,9 @@ def touches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TABLE)
 
 
-def unique_touches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return business.dedupe_by_key(touches(spark, tables_dir), ["touch_id"])
+def unique_touches(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Touches with re-sent copies removed, carrying ``columns`` (default: all)."""
+    return business.dedupe_by_key(touches(spark, tables_dir), ["touch_id"], columns)
 
 
 def unique_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ UNION ALL SELECT 'conversions', CAST(coalesce(sum(conversions), 0) AS BIGINT) FR
 
 def conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per campaign: conversions, clicks and conversions / clicks, each touch counted once."""
-    out = business.campaign_performance(unique_touches(spark, tables_dir))
+    out = business.campaign_performance(unique_touches(spark, tables_dir, ["campaign", "conversions", "clicks"]))
     return out.select("campaign", "conversions", "clicks", "conversion_rate")
 
 
@@ -67,7 +68,7 @@ SELECT campaign, conversions, clicks,
 
 def top_campaigns(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` campaigns with the most conversions, each touch counted once."""
-    perf = business.campaign_performance(unique_touches(spark, tables_dir))
+    perf = business.campaign_performance(unique_touches(spark, tables_dir, ["campaign", "conversions", "clicks"]))
     return business.rank_top(perf, "conversions", "campaign", k).select("rank", "campaign", "conversions",
                                                                          "touches")
 

@@ -23,8 +23,9 @@ def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TABLE)
 
 
-def unique_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return business.dedupe_by_key(order_lines(spark, tables_dir), ["line_id"])
+def unique_lines(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Order lines with re-sent copies removed, carrying ``columns`` (default: all)."""
+    return business.dedupe_by_key(order_lines(spark, tables_dir), ["line_id"], columns)
 
 
 def quantity_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def unique_products_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines, orders and revenue, each line counted once."""
     from tabletriage.functions.columns import exact_sum
-    lines = unique_lines(spark, tables_dir)
+    lines = unique_lines(spark, tables_dir, ["order_id", "total_amount"])
     return lines.agg(
         F.count(F.lit(1)).alias("sales_lines"),
         F.count_distinct("order_id").alias("orders"),
@@ -87,7 +88,8 @@ SELECT count(DISTINCT line_id) AS sales_lines, count(DISTINCT order_id) AS order
 
 def revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per calendar month of order date, with the change from the previous month that has data."""
-    trend = business.period_trend(unique_lines(spark, tables_dir), "order_date", "total_amount")
+    trend = business.period_trend(unique_lines(spark, tables_dir, ["order_date", "total_amount"]), "order_date",
+                                  "total_amount")
     return trend.select("period", "revenue", "previous_revenue", "change")
 
 
@@ -102,7 +104,7 @@ SELECT period, revenue, lag(revenue) OVER (ORDER BY period) AS previous_revenue,
 
 def top_sales_reps(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` sales reps (trimmed names) with the most revenue."""
-    reps = business.rep_performance(unique_lines(spark, tables_dir))
+    reps = business.rep_performance(unique_lines(spark, tables_dir, ["sales_rep", "total_amount", "order_id"]))
     return business.rank_top(reps, "revenue", "sales_rep", k).select("rank", "sales_rep", "revenue", "orders",
                                                                       "lines")
 
@@ -119,7 +121,7 @@ FROM g QUALIFY rank <= 10
 
 def late_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC arrival day: lines, lines arriving more than 24 hours after ordering, largest delay."""
-    return business.arrival_lateness(unique_lines(spark, tables_dir))
+    return business.arrival_lateness(unique_lines(spark, tables_dir, ["ordered_at", "ingested_at"]))
 
 
 LATE_ORDER_LINES_SQL = """
