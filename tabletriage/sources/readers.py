@@ -190,6 +190,9 @@ def _measure(group: FileGroup) -> dict[str, tuple[int, int]]:
 def _open_group(spark: SparkSession, scan: LandingScan, reader: str, members: list[FileState],
                 schema: T.StructType | None, options: dict | None, persist: bool) -> None:
     """Read a group, measure its files and record them; on failure retry the files one by one."""
+    # Text groups are parsed (and their types inferred) once and kept; Parquet groups are cheaper
+    # to re-scan with column pruning than to copy whole into the cache.
+    persist = persist and reader != "parquet"
     try:
         ordered = _read_group(spark, scan.root, reader, [m.path for m in members], schema, options)
         if persist:
@@ -231,8 +234,8 @@ def scan_folder(spark: SparkSession, root: str, only: DataFrame | None = None,
     rows), 'unsupported' (no reader for its suffix) or 'failed' (not readable
     as its type; the error is kept). ``only`` restricts the run to the
     ``source_file`` values it lists. ``readers`` limits which types are read.
-    Group scans are persisted (memory, then disk) while the scan is in use;
-    call ``release()`` when done.
+    CSV and JSON group scans are persisted (memory, then disk) while the scan
+    is in use, so each file is parsed once; call ``release()`` when done.
     """
     manifest = discover_files(spark, root)
     if only is not None:
