@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tabletriage.functions.columns import field_types, is_missing, qcol, unpivot_structs
 from tabletriage.operators.quality import classify_missing
@@ -79,16 +80,30 @@ def missing_alerts_result(table: DataFrame, columns: Sequence[str], source: str
                         severity.alias("severity")).filter(F.col("type").isNotNull()))
 
 
+def _writer(aggregate: DataFrame, checkpoint: str, store: str):
+    """Complete-mode output where each micro-batch commits the whole result as a new version."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        commit(batch.sparkSession, store, batch)
+
+    return aggregate.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+
+
+def start(aggregate: DataFrame, checkpoint: str, store: str, every: str = "1 minute") -> StreamingQuery:
+    """Keep the result current: a micro-batch every ``every`` commits a new result version.
+
+    Returns the running query; stop it with ``query.stop()``, and start it
+    again on the same checkpoint to resume.
+    """
+    return _writer(aggregate, checkpoint, store).trigger(processingTime=every).start()
+
+
 def run_available(spark: SparkSession, aggregate: DataFrame, checkpoint: str, store: str) -> DataFrame | None:
     """Process everything that has arrived, commit the result after each micro-batch, then stop.
 
     Returns the latest committed result table (None if nothing was ever committed).
     """
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        commit(batch.sparkSession, store, batch)
-
-    query = (aggregate.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = _writer(aggregate, checkpoint, store).trigger(availableNow=True).start()
     query.awaitTermination()
     return read_current(spark, store)

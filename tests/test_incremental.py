@@ -93,3 +93,11 @@ def test_stream_counts_each_line_once_across_a_restart(spark, scratch):
     unique = frame.drop_duplicates("line_id").dropna(subset=["order_date"])
     want = sorted((day, len(g), float(g["total_amount"].fillna(0).sum())) for day, g in unique.groupby("order_date"))
     assert got == want
+
+
+def test_command_line_runs_a_query(spark, sf001, scratch):
+    from tabletriage.__main__ import main, table_queries
+    assert {"revenue_trend", "overdue_invoices", "custom_insights", "merge_contact_changes"} <= set(table_queries())
+    out = os.path.join(scratch, "trend")
+    assert main(["query", "revenue_trend", "--tables", sf001, "--out", out], spark=spark) == 0
+    assert spark.read.parquet(out).count() == 24
