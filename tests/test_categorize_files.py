@@ -78,3 +78,34 @@ def test_processed_date_is_one_value_and_nothing_else_changes(spark, sf001):
     assert cleaned.select("processed_date").distinct().count() == 1
     trimmed = cleaned.filter("department != trim(department) OR name != trim(name)").count()
     assert trimmed == 0
+
+
+def test_custom_rule_table_matches_a_plain_reading(spark, sf001, scratch):
+    from tabletriage.operators.categorize import rules_from_table
+    from tabletriage.plans.catalog import read_table
+    rules_df = read_table(spark, sf001, "category_rules")
+    rules = [r for r in rules_df.filter("rule_set = 'custom'").collect()]
+    drops = pq.read_table(os.path.join(sf001, "file_drops.parquet")).to_pylist()
+    latest = {}
+    for d in sorted(drops, key=lambda d: (d["landed_at"], d["file_id"])):
+        latest[d["path"]] = d["body"]
+    root = os.path.join(scratch, "landing")
+    for rel, body in latest.items():
+        target = os.path.join(root, rel)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as handle:
+            handle.write(body)
+    run = FolderRun(spark, root, persist=False)
+    got = {r["source_file"]: r["file_category"]
+           for r in run.categorized(rules=rules_from_table(rules_df, "custom")).collect()}
+    assert got
+    for rel, category in got.items():
+        names, rows = _first_rows(rel, latest[rel])
+        text = " ".join(" ".join(f"{n} {v}" for n, v in zip(names, row)) for row in rows).lower()
+        hits = []
+        for r in rules:
+            word = r["keyword"].lower().strip(" ")
+            where = rel.lower() if r["target"] == "path" else text
+            if word and word in where:
+                hits.append((r["priority"], r["category"]))
+        assert category == (min(hits)[1] if hits else "general"), rel
