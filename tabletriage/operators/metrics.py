@@ -246,7 +246,10 @@ def group_counts(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     """Rows per exact value of ``col`` (null is a group), ranked largest first, ties by value, null last.
 
     Returns ``by..., rank, value, rows``. The ranking runs on the grouped
-    counts, one row per distinct value, not on the input rows.
+    counts, one row per distinct value, not on the input rows; every group is
+    ranked, so each ``by`` group's values meet in one task. Meant for
+    low-cardinality columns such as departments; use ``top_values`` for a
+    bounded top-k over high-cardinality ones.
     """
     counted = df.groupBy(*_keys(by), qcol(col).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
     window = Window.partitionBy(*_keys(by)).orderBy(F.col("rows").desc(), F.col("value").asc_nulls_last())

@@ -59,7 +59,8 @@ class FolderRun:
 
     def __init__(self, spark: SparkSession, input_root: str, rules: Iterable[CategoryRule] | None = None,
                  mode: str = "cascade", at: dt.datetime | None = None, only: DataFrame | None = None,
-                 readers: tuple[str, ...] = ("csv", "json", "parquet"), persist: bool = True):
+                 readers: tuple[str, ...] = ("csv", "json", "parquet"), persist: bool = True,
+                 reader_options: dict[str, dict] | None = None):
         self.spark = spark
         self.input_root = input_root
         self.rules = list(rules) if rules is not None else default_rules()
@@ -68,6 +69,7 @@ class FolderRun:
         self.only = only
         self.readers = readers
         self.persist = persist
+        self.reader_options = reader_options or {}
         self._scan: LandingScan | None = None
         self._categories: dict[str, str] | None = None
 
@@ -76,8 +78,10 @@ class FolderRun:
     @property
     def scan(self) -> LandingScan:
         if self._scan is None:
+            opts = self.reader_options
             self._scan = scan_folder(self.spark, self.input_root, only=self.only, readers=self.readers,
-                                     persist=self.persist)
+                                     persist=self.persist, csv_options=opts.get("csv"),
+                                     json_options=opts.get("json"), parquet_options=opts.get("parquet"))
         return self._scan
 
     def states(self) -> DataFrame:
@@ -232,13 +236,17 @@ def publish_reports(files: DataFrame, insights: DataFrame, alerts: DataFrame, re
 
 def process_folder(spark: SparkSession, input_root: str, output_root: str, reports_root: str,
                    rules: Iterable[CategoryRule] | None = None, mode: str = "cascade",
-                   at: dt.datetime | None = None, fmt: str = "csv") -> DataFrame:
+                   at: dt.datetime | None = None, fmt: str = "csv",
+                   reader_options: dict[str, dict] | None = None) -> DataFrame:
     """The whole batch run; returns the ``files`` table as written.
 
     A file that cannot be read is recorded as 'failed' and the run goes on; a
-    folder that cannot be listed stops it.
+    folder that cannot be listed stops it. ``reader_options`` maps 'csv',
+    'json' or 'parquet' to extra reader options, for example
+    ``{"csv": {"inferSchema": "false"}}`` to read every CSV column as text
+    and skip the inference pass over large landings.
     """
-    run = FolderRun(spark, input_root, rules=rules, mode=mode, at=at)
+    run = FolderRun(spark, input_root, rules=rules, mode=mode, at=at, reader_options=reader_options)
     try:
         run.categories
         with ThreadPoolExecutor(max_workers=3) as pool:
