@@ -169,3 +169,16 @@ def test_empty_folder_run_writes_an_empty_summary(spark, scratch):
     assert files.count() == 0
     summary = spark.read.json(os.path.join(scratch, "reports", "summary_report")).collect()
     assert summary[0]["total_files_processed"] == 0 and summary[0]["critical_alerts"] == 0
+
+
+@pytest.mark.parametrize("prefix", ["", "file://", "file:"])
+def test_odd_file_names_keep_their_exact_relative_path(spark, scratch, prefix):
+    # File names made up for the test: a plus sign, a percent sign, spaces and accents.
+    root = os.path.join(scratch, "land ing")
+    names = ["a+b.csv", "100% done.csv", "Été/x y.csv"]
+    for name in names:
+        _put(root, name, b"k,v\n1,2\n")
+    scan = scan_folder(spark, prefix + root, persist=False)
+    assert sorted(scan.states) == sorted(names)
+    rows = {r["source_file"] for g in scan.groups for r in g.frame.select("source_file").collect()}
+    assert rows == set(names)
