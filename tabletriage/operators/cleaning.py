@@ -46,10 +46,17 @@ def add_processed_date(df: DataFrame, at: dt.datetime | None = None) -> DataFram
     return df.withColumn(PROCESSED_DATE, run_time(at))
 
 
-def clean(df: DataFrame, at: dt.datetime | None = None, exclude: Iterable[str] = ()) -> DataFrame:
+def clean(df: DataFrame, at: dt.datetime | None = None, exclude: Iterable[str] = (),
+          extra: dict[str, Column] | None = None) -> DataFrame:
     """Drop empty rows, trim text and stamp the run time, in that order.
 
     ``exclude`` names bookkeeping columns (such as the source file) that neither
-    count for emptiness nor get trimmed.
+    count for emptiness nor get trimmed; ``extra`` adds more columns in the
+    same projection. The result is one filter and one projection.
     """
-    return add_processed_date(trim_strings(drop_empty_rows(df, exclude), exclude), at)
+    skip = set(exclude)
+    kept = drop_empty_rows(df, skip)
+    columns = [F.trim(qcol(f.name)).alias(f.name) if is_string(f.dataType) and f.name not in skip else qcol(f.name)
+               for f in kept.schema.fields if f.name != PROCESSED_DATE]
+    stamps = {PROCESSED_DATE: run_time(at), **(extra or {})}
+    return kept.select(*columns, *[c.alias(name) for name, c in stamps.items()])

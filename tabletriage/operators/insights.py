@@ -119,11 +119,21 @@ def custom_insights(df: DataFrame, rules: Sequence[MetricRule], table_name: str,
 # --- category insights -------------------------------------------------------------------------
 
 
-def _rows(df: DataFrame, by: Sequence[str], position: Column, metric: Column, kind: str, column: Column,
-          number: Column, value: Column) -> DataFrame:
-    return df.select(*[qcol(b) for b in by], position.cast("int").alias("position"), metric.alias("metric"),
-                     F.lit(kind).alias("type"), column.alias("column_name"), number.cast("double").alias("number"),
-                     value.alias("value"))
+def _rows(df: DataFrame, by: Sequence[str], *specs: tuple) -> DataFrame:
+    """Display rows from one metric result, in a single projection.
+
+    Each spec is ``(condition, position, metric, kind, column, number,
+    value)``; a row is emitted for each input row and spec whose condition
+    holds (``None`` means always).
+    """
+    entries = []
+    for cond, position, metric, kind, column, number, value in specs:
+        entry = F.struct(position.cast("int").alias("position"), metric.alias("metric"), F.lit(kind).alias("type"),
+                         column.alias("column_name"), number.cast("double").alias("number"), value.alias("value"))
+        entries.append(entry if cond is None else F.when(cond, entry))
+    kept = F.filter(F.array(*entries), lambda e: e.isNotNull()) if any(s[0] is not None for s in specs) \
+        else F.array(*entries)
+    return df.select(*[qcol(b) for b in by], F.inline(kept))
 
 
 def _ordinal(names: Sequence[str]) -> Column:
@@ -135,39 +145,46 @@ def _number_text(x: Column, integral: bool) -> Column:
     return F.format_number(x, 0) if integral else F.format_number(x, 1)
 
 
+def _nonzero(c: Column) -> Column:
+    return c.isNotNull() & (c != 0)
+
+
 def financial_insights(df: DataFrame, by: Sequence[str]) -> DataFrame:
     names = [n for n, _ in field_types(df, exclude=by)]
     stats = metrics.amount_stats(df, by=by)
     base = _ordinal(names) * 100
-    nonzero = stats.filter((F.col("total").isNotNull()) & (F.col("total") != 0))
-    parts = [
-        _rows(nonzero, by, base + 1, F.concat(F.lit("Total "), F.col("column_name")), "financial",
-              F.col("column_name"), F.col("total"), money_text(F.col("total"))),
-        _rows(nonzero, by, base + 2, F.concat(F.lit("Average "), F.col("column_name")), "financial",
-              F.col("column_name"), F.col("average"), money_text(F.col("average"))),
-        _rows(nonzero, by, base + 3, F.concat(F.lit("Highest "), F.col("column_name")), "financial",
-              F.col("column_name"), F.col("maximum"), money_text(F.col("maximum"))),
-    ]
+    shown = _nonzero(F.col("total"))
+    parts = [_rows(
+        stats, by,
+        (shown, base + 1, F.concat(F.lit("Total "), F.col("column_name")), "financial", F.col("column_name"),
+         F.col("total"), money_text(F.col("total"))),
+        (shown, base + 2, F.concat(F.lit("Average "), F.col("column_name")), "financial", F.col("column_name"),
+         F.col("average"), money_text(F.col("average"))),
+        (shown, base + 3, F.concat(F.lit("Highest "), F.col("column_name")), "financial", F.col("column_name"),
+         F.col("maximum"), money_text(F.col("maximum"))),
+    )]
     months = metrics.monthly_distribution(df, by=by).groupBy(*[qcol(b) for b in by], "column_name").agg(
         F.count(F.lit(1)).alias("groups"))
-    parts.append(_rows(months, by, 10000 + _ordinal(names), F.format_string("Monthly Distribution (%s)", "column_name"),
-                       "trend", F.col("column_name"), F.col("groups"),
-                       F.format_string("%d months with data", "groups")))
+    parts.append(_rows(months, by, (None, 10000 + _ordinal(names),
+                                    F.format_string("Monthly Distribution (%s)", "column_name"), "trend",
+                                    F.col("column_name"), F.col("groups"),
+                                    F.format_string("%d months with data", "groups"))))
     return _union(parts)
 
 
 def customer_insights(df: DataFrame, by: Sequence[str]) -> DataFrame:
     names = [n for n, _ in field_types(df, exclude=by)]
     domains = metrics.top_email_domains(df, by=by)
-    parts = [_rows(domains, by, _ordinal(names) * 100 + F.col("rank"), F.lit("Top Email Domains"), "demographic",
-                   F.col("column_name"), F.col("rows"), F.format_string("%s: %d", "domain", "rows"))]
+    parts = [_rows(domains, by, (None, _ordinal(names) * 100 + F.col("rank"), F.lit("Top Email Domains"),
+                                 "demographic", F.col("column_name"), F.col("rows"),
+                                 F.format_string("%s: %d", "domain", "rows")))]
     locations = metrics.top_locations(df, by=by).filter(F.col("rank") == 1)
     # Labels use Python's title case ("billing_city" -> "Billing_City"), which initcap does not match.
     titles = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(n.title()))])
     titled = F.concat(F.lit("Top "), F.element_at(titles, F.col("column_name")), F.lit("s"))
-    parts.append(_rows(locations, by, 10000 + _ordinal(names), titled, "geographic", F.col("column_name"),
-                       F.least(F.col("distinct_values"), F.lit(10)),
-                       F.format_string("%d unique locations", F.least(F.col("distinct_values"), F.lit(10)))))
+    shown = F.least(F.col("distinct_values"), F.lit(10))
+    parts.append(_rows(locations, by, (None, 10000 + _ordinal(names), titled, "geographic", F.col("column_name"),
+                                       shown, F.format_string("%d unique locations", shown))))
     return _union(parts)
 
 
@@ -177,17 +194,19 @@ def sales_insights(df: DataFrame, by: Sequence[str]) -> DataFrame:
     qty = metrics.quantity_stats(df, by=by)
     integral = all(isinstance(types[n], T.IntegralType) for n in role_columns(df, "quantity", by)
                    if is_numeric(types[n]))
-    nonzero = qty.filter(F.col("total").isNotNull() & (F.col("total") != 0))
-    parts = [
-        _rows(nonzero, by, _ordinal(names) * 100 + 1, F.concat(F.lit("Total "), F.col("column_name")), "volume",
-              F.col("column_name"), F.col("total"), _number_text(F.col("total"), integral)),
-        _rows(nonzero, by, _ordinal(names) * 100 + 2, F.concat(F.lit("Average "), F.col("column_name")), "volume",
-              F.col("column_name"), F.col("average"), F.format_number(F.col("average"), 2)),
-    ]
+    shown = _nonzero(F.col("total"))
+    parts = [_rows(
+        qty, by,
+        (shown, _ordinal(names) * 100 + 1, F.concat(F.lit("Total "), F.col("column_name")), "volume",
+         F.col("column_name"), F.col("total"), _number_text(F.col("total"), integral)),
+        (shown, _ordinal(names) * 100 + 2, F.concat(F.lit("Average "), F.col("column_name")), "volume",
+         F.col("column_name"), F.col("average"), F.format_number(F.col("average"), 2)),
+    )]
     products = metrics.unique_products(df, by=by)
-    parts.append(_rows(products, by, 10000 + _ordinal(names), F.concat(F.lit("Unique "), F.col("column_name"),
-                                                                       F.lit("s")), "product",
-                       F.col("column_name"), F.col("distinct_values"), grouped_text(F.col("distinct_values"))))
+    parts.append(_rows(products, by, (None, 10000 + _ordinal(names),
+                                      F.concat(F.lit("Unique "), F.col("column_name"), F.lit("s")), "product",
+                                      F.col("column_name"), F.col("distinct_values"),
+                                      grouped_text(F.col("distinct_values")))))
     return _union(parts)
 
 
@@ -195,40 +214,42 @@ def inventory_insights(df: DataFrame, by: Sequence[str]) -> DataFrame:
     names = [n for n, _ in field_types(df, exclude=by)]
     stats = metrics.stock_stats(df, by=by)
     base = _ordinal(names) * 100
-    parts = [
-        _rows(stats, by, base + 1, F.format_string("Low Stock Items (%s)", "column_name"), "alert",
-              F.col("column_name"), F.col("low"), F.format_string("%d out of %d items", "low", "rows")),
-        _rows(stats.filter(F.col("out") > 0), by, base + 2, F.format_string("Out of Stock Items (%s)", "column_name"),
-              "critical", F.col("column_name"), F.col("out"), F.format_string("%d items", "out")),
-        _rows(stats.filter(F.col("average").isNotNull() & (F.col("average") != 0)), by, base + 3,
-              F.format_string("Average Stock Level (%s)", "column_name"), "metric", F.col("column_name"),
-              F.col("average"), F.concat(F.format_number(F.col("average"), 2), F.lit(" units"))),
-    ]
-    return _union(parts)
+    return _rows(
+        stats, by,
+        (None, base + 1, F.format_string("Low Stock Items (%s)", "column_name"), "alert", F.col("column_name"),
+         F.col("low"), F.format_string("%d out of %d items", "low", "rows")),
+        (F.col("out") > 0, base + 2, F.format_string("Out of Stock Items (%s)", "column_name"), "critical",
+         F.col("column_name"), F.col("out"), F.format_string("%d items", "out")),
+        (_nonzero(F.col("average")), base + 3, F.format_string("Average Stock Level (%s)", "column_name"), "metric",
+         F.col("column_name"), F.col("average"), F.concat(F.format_number(F.col("average"), 2), F.lit(" units"))),
+    )
 
 
 def hr_insights(df: DataFrame, by: Sequence[str]) -> DataFrame:
     names = [n for n, _ in field_types(df, exclude=by)]
     heads = metrics.department_headcount(df, by=by).groupBy(*[qcol(b) for b in by], "column_name").agg(
         F.count(F.lit(1)).alias("groups"))
-    parts = [_rows(heads, by, _ordinal(names), F.format_string("Departments (%s)", "column_name"), "organizational",
-                   F.col("column_name"), F.col("groups"), F.format_string("%d departments", "groups"))]
-    salary = metrics.salary_stats(df, by=by).filter(F.col("average").isNotNull() & (F.col("average") != 0))
-    parts.append(_rows(salary, by, 10000 + _ordinal(names), F.concat(F.lit("Average "), F.col("column_name")),
-                       "compensation", F.col("column_name"), F.col("average"), money_text(F.col("average"))))
+    parts = [_rows(heads, by, (None, _ordinal(names), F.format_string("Departments (%s)", "column_name"),
+                               "organizational", F.col("column_name"), F.col("groups"),
+                               F.format_string("%d departments", "groups")))]
+    salary = metrics.salary_stats(df, by=by)
+    parts.append(_rows(salary, by, (_nonzero(F.col("average")), 10000 + _ordinal(names),
+                                    F.concat(F.lit("Average "), F.col("column_name")), "compensation",
+                                    F.col("column_name"), F.col("average"), money_text(F.col("average")))))
     return _union(parts)
 
 
 def marketing_insights(df: DataFrame, by: Sequence[str]) -> DataFrame:
     names = [n for n, _ in field_types(df, exclude=by)]
     campaigns = metrics.unique_campaigns(df, by=by)
-    parts = [_rows(campaigns, by, _ordinal(names), F.concat(F.lit("Unique "), F.col("column_name"), F.lit("s")),
-                   "campaign", F.col("column_name"), F.col("distinct_values"),
-                   grouped_text(F.col("distinct_values")))]
-    totals = metrics.conversion_totals(df, by=by).filter(F.col("total") != 0)
-    parts.append(_rows(totals, by, 10000 + _ordinal(names), F.concat(F.lit("Total "), F.col("column_name"),
-                                                                     F.lit("s")), "performance",
-                       F.col("column_name"), F.col("total"), grouped_text(F.col("total"))))
+    parts = [_rows(campaigns, by, (None, _ordinal(names),
+                                   F.concat(F.lit("Unique "), F.col("column_name"), F.lit("s")), "campaign",
+                                   F.col("column_name"), F.col("distinct_values"),
+                                   grouped_text(F.col("distinct_values"))))]
+    totals = metrics.conversion_totals(df, by=by)
+    parts.append(_rows(totals, by, (F.col("total") != 0, 10000 + _ordinal(names),
+                                    F.concat(F.lit("Total "), F.col("column_name"), F.lit("s")), "performance",
+                                    F.col("column_name"), F.col("total"), grouped_text(F.col("total")))))
     return _union(parts)
 
 
@@ -236,13 +257,13 @@ def general_insights(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Completeness and uniqueness of the first ten columns (the report's first twenty insights)."""
     names = [n for n, _ in field_types(df, exclude=by)][: GENERAL_INSIGHT_LIMIT // 2]
     prof = profile_with_shares(df, by, names)
-    parts = [
-        _rows(prof, by, _ordinal(names) * 2 - 1, F.concat(F.lit("Data Completeness - "), F.col("column_name")),
-              "quality", F.col("column_name"), F.col("completeness_pct"), percent_text(F.col("completeness_pct"))),
-        _rows(prof, by, _ordinal(names) * 2, F.concat(F.lit("Uniqueness - "), F.col("column_name")), "quality",
-              F.col("column_name"), F.col("uniqueness_pct"), percent_text(F.col("uniqueness_pct"))),
-    ]
-    return _union(parts)
+    return _rows(
+        prof, by,
+        (None, _ordinal(names) * 2 - 1, F.concat(F.lit("Data Completeness - "), F.col("column_name")), "quality",
+         F.col("column_name"), F.col("completeness_pct"), percent_text(F.col("completeness_pct"))),
+        (None, _ordinal(names) * 2, F.concat(F.lit("Uniqueness - "), F.col("column_name")), "quality",
+         F.col("column_name"), F.col("uniqueness_pct"), percent_text(F.col("uniqueness_pct"))),
+    )
 
 
 CATEGORY_INSIGHTS = {

@@ -39,13 +39,12 @@ def missing_counts(df: DataFrame, by: Sequence[str] = (), columns: Iterable[str]
     cols = _columns(df, by, columns)
     if not cols:
         raise ValueError("no columns to profile")
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+    aggs = [F.count(F.lit(1)).alias("rows")]
     aggs += [F.count_if(is_missing(name, dtype)).alias(f"__m{i}") for i, (name, dtype) in enumerate(cols)]
     wide = df.groupBy(*[qcol(b) for b in by]).agg(*aggs)
     entries = [F.struct(F.lit(name).alias("column_name"), F.col(f"__m{i}").alias("missing"))
                for i, (name, _) in enumerate(cols)]
-    long = unpivot_structs(wide.withColumnRenamed("__rows", "rows"), list(by) + ["rows"], entries)
-    return long.select(*[qcol(b) for b in by], "column_name", "rows", "missing")
+    return unpivot_structs(wide, list(by) + ["rows"], entries)
 
 
 def completeness(df: DataFrame, by: Sequence[str] = (), columns: Iterable[str] | None = None) -> DataFrame:

@@ -35,12 +35,12 @@ def missing_value_alerts(df: DataFrame, by: Sequence[str] = (), columns: Iterabl
     counts = missing_counts(df, by, columns)
     pct = F.try_divide(F.col("missing").cast("double") * F.lit(100.0), F.col("rows").cast("double"))
     alert_type, severity = classify_missing(pct, warn, critical)
-    out = counts.withColumn("missing_pct", pct).withColumn("type", alert_type).withColumn("severity", severity)
-    return out.filter(F.col("type").isNotNull()).select(
-        *[qcol(b) for b in by], "column_name", "missing_pct", "type", "severity",
-        F.col("missing").alias("affected_rows"),
+    # One projection and one filter: the bounds are tested on the share directly.
+    return counts.filter(pct > F.lit(min(warn, critical))).select(
+        *[qcol(b) for b in by], "column_name", pct.alias("missing_pct"), alert_type.alias("type"),
+        severity.alias("severity"), F.col("missing").alias("affected_rows"),
         F.format_string("Column %s has %s%% missing values", F.col("column_name"),
-                        F.format_number(F.col("missing_pct"), 1)).alias("message"),
+                        F.format_number(pct, 1)).alias("message"),
     )
 
 

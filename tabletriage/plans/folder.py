@@ -174,7 +174,7 @@ class FolderRun:
         """Per group and category: its files and their cleaned rows, with ``file_category``, ready to write."""
         out = []
         for files, category, frame in self._by_category():
-            rows = clean(frame, at=self.at, exclude=[SOURCE_FILE]).withColumn("file_category", F.lit(category))
+            rows = clean(frame, at=self.at, exclude=[SOURCE_FILE], extra={"file_category": F.lit(category)})
             out.append((files, sinks.prepare_for(rows, fmt)))
         return out
 
