@@ -182,3 +182,21 @@ def test_odd_file_names_keep_their_exact_relative_path(spark, scratch, prefix):
     assert sorted(scan.states) == sorted(names)
     rows = {r["source_file"] for g in scan.groups for r in g.frame.select("source_file").collect()}
     assert rows == set(names)
+
+
+def test_csv_output_round_trip_keeps_tabs_and_nested_values(spark, scratch):
+    from tabletriage.sources import sinks
+    # Values made up for the test: tabs around text, a nested list, a comma and a quote.
+    rows = [("f1.csv", "general", "\tleft", ["a", "b"], 'x,"y"'), ("f1.csv", "general", "right\t", None, None),
+            ("f2.csv", "general", "other", ["c"], "z")]
+    df = spark.createDataFrame(rows, "source_file string, file_category string, note string, tags array<string>, "
+                                     "text string")
+    out = os.path.join(scratch, "out")
+    sinks.write_categorized(sinks.prepare_for(df, "csv"), out, "csv")
+    sinks.write_categorized(sinks.prepare_for(df.filter("source_file = 'f1.csv'"), "csv"), out, "csv")
+    back = (spark.read.schema("note string, tags string, text string")
+            .options(header="true", multiLine="true", ignoreLeadingWhiteSpace="false",
+                     ignoreTrailingWhiteSpace="false").csv(out))
+    got = sorted((r["source_file"], r["note"], r["tags"], r["text"]) for r in back.collect())
+    assert got == [("f1.csv", "\tleft", '["a","b"]', 'x,"y"'), ("f1.csv", "right\t", None, None),
+                   ("f2.csv", "other", '["c"]', "z")]
