@@ -237,16 +237,19 @@ def publish_reports(files: DataFrame, insights: DataFrame, alerts: DataFrame, re
 def process_folder(spark: SparkSession, input_root: str, output_root: str, reports_root: str,
                    rules: Iterable[CategoryRule] | None = None, mode: str = "cascade",
                    at: dt.datetime | None = None, fmt: str = "csv",
-                   reader_options: dict[str, dict] | None = None) -> DataFrame:
+                   reader_options: dict[str, dict] | None = None, only: DataFrame | None = None) -> DataFrame:
     """The whole batch run; returns the ``files`` table as written.
 
     A file that cannot be read is recorded as 'failed' and the run goes on; a
     folder that cannot be listed stops it. ``reader_options`` maps 'csv',
     'json' or 'parquet' to extra reader options, for example
     ``{"csv": {"inferSchema": "false"}}`` to read every CSV column as text
-    and skip the inference pass over large landings.
+    and skip the inference pass over large landings. ``only`` (a DataFrame
+    with ``source_file``) limits the run to those files, so a very large
+    folder can be processed in slices; each slice's reports then describe
+    that slice.
     """
-    run = FolderRun(spark, input_root, rules=rules, mode=mode, at=at, reader_options=reader_options)
+    run = FolderRun(spark, input_root, rules=rules, mode=mode, at=at, reader_options=reader_options, only=only)
     try:
         run.categories
         with ThreadPoolExecutor(max_workers=3) as pool:

@@ -200,3 +200,11 @@ def test_csv_output_round_trip_keeps_tabs_and_nested_values(spark, scratch):
     got = sorted((r["source_file"], r["note"], r["tags"], r["text"]) for r in back.collect())
     assert got == [("f1.csv", "\tleft", '["a","b"]', 'x,"y"'), ("f1.csv", "right\t", None, None),
                    ("f2.csv", "other", '["c"]', "z")]
+
+
+def test_a_slice_of_the_folder_runs_alone(spark, mixed_folder, scratch):
+    only = spark.createDataFrame([("2024/invoices.csv",), ("notes.txt",)], "source_file string")
+    files = process_folder(spark, mixed_folder, os.path.join(scratch, "out"), os.path.join(scratch, "rep"),
+                           only=only)
+    assert sorted((r["source_file"], r["status"]) for r in files.collect()) == [
+        ("2024/invoices.csv", "processed"), ("notes.txt", "unsupported")]
