@@ -18,7 +18,6 @@ from tabletriage.functions.columns import (
     field_types,
     is_missing,
     is_numeric,
-    is_string,
     is_temporal,
     qcol,
     role_columns,

@@ -54,14 +54,12 @@ def _sum_of(c: Column, dtype: T.DataType) -> Column:
     return F.sum(c.cast("long")) if is_integral(dtype) else exact_sum(c)
 
 
-def amount_stats(df: DataFrame, cols: Sequence[str] | None = None, by: Sequence[str] = (),
-                 suffix_parsed: bool = False) -> DataFrame:
+def amount_stats(df: DataFrame, cols: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Total, average, minimum, maximum and non-null count of each amount column.
 
     Text columns are parsed first (``parse_amount``); numbers are used as they
     are. Average is total / non_null. A group without values gives null
-    figures and ``non_null`` 0. With ``suffix_parsed`` text columns are
-    reported as ``<name>_clean``. Returns ``by..., column_name, total, average,
+    figures and ``non_null`` 0. Returns ``by..., column_name, total, average,
     minimum, maximum, non_null``.
     """
     picked = _pick(df, cols, "amount", by,
@@ -75,9 +73,8 @@ def amount_stats(df: DataFrame, cols: Sequence[str] | None = None, by: Sequence[
         value = parse_amount(qcol(name), dtype)
         aggs += [exact_sum(value).alias(f"__t{i}"), F.min(value).alias(f"__lo{i}"),
                  F.max(value).alias(f"__hi{i}"), F.count(value).alias(f"__n{i}")]
-        label = f"{name}_clean" if suffix_parsed and is_string(dtype) else name
         entries.append(F.struct(
-            F.lit(label).alias("column_name"),
+            F.lit(name).alias("column_name"),
             F.col(f"__t{i}").alias("total"),
             F.try_divide(F.col(f"__t{i}"), F.col(f"__n{i}").cast("double")).alias("average"),
             F.col(f"__lo{i}").alias("minimum"),

@@ -37,10 +37,6 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return level[0]
 
 
-def sql_text_columns(columns: dict[str, str]) -> list[str]:
-    return [name for name, kind in columns.items() if kind == "text"]
-
-
 # Column names and kinds of the business tables, used only to spell out reference SQL.
 DOMAIN_COLUMNS: dict[str, dict[str, str]] = {
     "order_lines": {

@@ -115,7 +115,7 @@ def _first_lines(spark: SparkSession, root: str, paths: list[str]) -> dict[str,
 
 
 def _json_shapes(spark: SparkSession, root: str, paths: list[str]) -> dict[str, dict]:
-    """Per JSON file: non-blank lines, lines holding one object, field names and non-null fields."""
+    """Per JSON file: non-blank lines, lines holding one object, and the sorted field names."""
     text = spark.read.text([glob_escape(p) for p in paths]).select(_source_file(root).alias("source_file"), "value")
     parsed = F.from_json("value", T.MapType(T.StringType(), T.StringType()))
     stripped = F.regexp_replace("value", BLANK, "")
@@ -128,7 +128,6 @@ def _json_shapes(spark: SparkSession, root: str, paths: list[str]) -> dict[str,
         F.count_if("filled").alias("lines"),
         F.count_if(F.col("filled") & F.col("obj").isNotNull()).alias("objects"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.array_sort(F.map_keys("obj")))))).alias("keys"),
-        F.sum(F.size(F.map_filter("obj", lambda k, v: v.isNotNull()))).alias("filled_cells"),
     )
     return {r["source_file"]: r.asDict() for r in shapes.collect()}
 

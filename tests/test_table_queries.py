@@ -82,7 +82,7 @@ def test_approximate_counts_stay_within_bounds(spark, sf001):
         assert abs(row["distinct_values"] - exact[row["column_name"]]) <= 0.05 * exact[row["column_name"]]
 
 
-def test_approximate_products_per_file(spark, sf001, con=None):
+def test_approximate_products_per_file(spark, sf001):
     con = duckdb_for(sf001)
     exact = dict(con.execute("SELECT drop_path, count(DISTINCT product_sku) FROM order_lines GROUP BY 1").fetchall())
     for row in orders.unique_products_approx(spark, sf001).collect():
