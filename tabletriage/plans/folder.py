@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tabletriage.operators.categorize import CategoryRule, category_expr, default_rules, sample_content
+from tabletriage.operators.categorize import SAMPLE_ROWS, CategoryRule, category_expr, default_rules, sample_content
 from tabletriage.operators.cleaning import clean
 from tabletriage.operators.insights import INSIGHT_COLUMNS, category_insights
 from tabletriage.operators.profile import profile_with_shares
@@ -89,9 +89,22 @@ class FolderRun:
         return states_frame(self.spark, self.scan)
 
     def samples(self) -> DataFrame:
-        """``source_file, sample_rows, sample`` for every processed file."""
+        """``source_file, sample_rows, sample`` for every processed file.
+
+        For Parquet only rows with a row index below five can be among a file's
+        first five, so only those reach the ranking. Text files have no row
+        index; their rows are ranked by split and position, and a per-task
+        limit keeps five rows per file before the shuffle.
+        """
+
+        def first_rows(group):
+            frame = group.ordered
+            if group.reader == "parquet":
+                frame = frame.filter(F.col(ORDER)["row"] < SAMPLE_ROWS)
+            return sample_content(frame, group.columns, ORDER)
+
         with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
-            parts = list(pool.map(lambda g: sample_content(g.ordered, g.columns, ORDER), self.scan.groups))
+            parts = list(pool.map(first_rows, self.scan.groups))
         if not parts:
             return self.spark.createDataFrame([], "source_file string, sample_rows int, sample string")
         return union_all(parts)
