@@ -97,7 +97,9 @@ def monthly_distribution(df: DataFrame, cols: Sequence[str] | None = None, by: S
     entries = []
     for name, dtype in picked:
         if is_string(dtype):
-            month = F.month(F.coalesce(qcol(name).try_cast("timestamp_ntz"), qcol(name).try_cast("date").cast("timestamp_ntz")))
+            as_time = F.coalesce(qcol(name).try_cast("timestamp_ntz"),
+                                 qcol(name).try_cast("date").cast("timestamp_ntz"))
+            month = F.month(as_time)
         else:
             month = F.month(utc_wall_clock(qcol(name), dtype))
         entries.append(F.struct(F.lit(name).alias("column_name"), month.alias("month")))

@@ -72,4 +72,5 @@ def diff(spark_df, con, sql, columns=None, limit=5):
     right = Counter(map(repr, duck_rows(con, sql, columns)))
     only_left = left - right
     only_right = right - left
-    return list(only_left.elements())[:limit], list(only_right.elements())[:limit], sum(left.values()), sum(right.values())
+    return (list(only_left.elements())[:limit], list(only_right.elements())[:limit],
+            sum(left.values()), sum(right.values()))

@@ -113,4 +113,5 @@ def test_custom_insights_follow_the_rules(spark, sf001):
                    "FROM contact_records").fetchone()[0]
     assert abs(phones["number"] - want) < 1e-9
     hire = by_key[(4, "staff_roster", "hire_date")]
-    assert hire["number"] is None and hire["value"] == str(con.execute("SELECT min(hire_date) FROM staff_roster").fetchone()[0])
+    earliest = con.execute("SELECT min(hire_date) FROM staff_roster").fetchone()[0]
+    assert hire["number"] is None and hire["value"] == str(earliest)
