@@ -42,3 +42,21 @@ def test_one_scan_per_table_however_many_columns(spark, sf001):
 def test_top_k_limits_before_the_final_step(spark, sf001):
     plan = _plan(contacts.top_email_domains(spark, sf001))
     assert "TakeOrderedAndProject" in plan or "WindowGroupLimit" in plan
+
+
+def test_alike_files_share_one_scan(spark, scratch):
+    import os
+    from tabletriage.plans.folder import FolderRun
+    root = os.path.join(scratch, "landing")
+    for i in range(6):
+        # Files made up for the test: six exports with one header, one with another.
+        path = os.path.join(root, f"day{i}", "orders.csv")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as handle:
+            handle.write("order_no,qty\n" + "".join(f"o{i}{j},{j}\n" for j in range(3)))
+    with open(os.path.join(root, "other.csv"), "w") as handle:
+        handle.write("qty,order_no\n1,x\n")
+    run = FolderRun(spark, root, persist=False)
+    assert sorted(len(g.files) for g in run.scan.groups) == [1, 6]
+    plan = _plan(run.profiles())
+    assert len(re.findall(r"FileScan csv", plan)) == 2
