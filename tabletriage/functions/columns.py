@@ -104,6 +104,27 @@ def value_key(name: str, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def value_keys(name: str, dtype: T.DataType) -> tuple[Column, Column]:
+    """A (text, number) key pair equal for two values exactly when the values are equal.
+
+    Integers, booleans, dates and timestamps (instants) key by an exact
+    integer (day number, microseconds since the epoch), everything else by the
+    text of ``value_key``; the other half of the pair is null. Grouping on the
+    pair counts distinct values without turning numbers into text. Null stays
+    null in both halves. Timestamps without a time zone keep the text key, as
+    turning them into instants would depend on the session time zone.
+    """
+    c = qcol(name)
+    none_text, none_number = F.lit(None).cast("string"), F.lit(None).cast("long")
+    if isinstance(dtype, (T.IntegralType, T.BooleanType)):
+        return none_text, c.cast("long")
+    if isinstance(dtype, T.DateType):
+        return none_text, F.unix_date(c).cast("long")
+    if isinstance(dtype, T.TimestampType):
+        return none_text, F.unix_micros(c)
+    return value_key(name, dtype), none_number
+
+
 def exact_sum(c: Column) -> Column:
     """Sum of a fractional column as decimal(38,6), so the total does not depend on row order."""
     return F.sum(c.cast("decimal(38,6)")).cast("double")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabletriage.functions.columns import field_types, is_missing, qcol, unpivot_structs, value_key
+from tabletriage.functions.columns import field_types, is_missing, qcol, unpivot_structs, value_key, value_keys
 from tabletriage.operators.cleaning import run_time
 
 
@@ -65,13 +65,15 @@ def column_profile(df: DataFrame, by: Sequence[str] = (), columns: Iterable[str]
     cols = _columns(df, by, columns)
     if not cols:
         raise ValueError("no columns to profile")
-    entries = [F.struct(F.lit(name).alias("column_name"),
-                        value_key(name, dtype).alias("value"),
-                        is_missing(name, dtype).alias("missing"))
-               for name, dtype in cols]
+    entries = []
+    for name, dtype in cols:
+        text, number = value_keys(name, dtype)
+        entries.append(F.struct(F.lit(name).alias("column_name"), text.alias("value"), number.alias("number"),
+                                is_missing(name, dtype).alias("missing")))
     long = unpivot_structs(df, list(by), entries)
     keys = [qcol(b) for b in by]
-    per_value = long.groupBy(*keys, "column_name", "value", "missing").agg(F.count(F.lit(1)).alias("n"))
+    per_value = long.groupBy(*keys, "column_name", "value", "number", "missing").agg(
+        F.count(F.lit(1)).alias("n"))
     return per_value.groupBy(*keys, "column_name").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("missing"), F.col("n")).otherwise(F.lit(0))).alias("missing"),

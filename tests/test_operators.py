@@ -172,3 +172,13 @@ def test_general_insights_keep_twenty(spark):
     shown = insights.category_insights(df, "general").collect()
     assert len(shown) == 20
     assert len(quality.missing_value_alerts(df).collect()) == 0
+
+
+def test_distinct_counts_of_typed_columns(spark):
+    t0 = dt.datetime(2024, 3, 10, 2, 30)
+    rows = [(1, True, dt.date(2024, 1, 1), t0, t0), (1, True, dt.date(2024, 1, 1), t0, t0),
+            (2, False, dt.date(2024, 1, 2), t0 + dt.timedelta(microseconds=1), t0 + dt.timedelta(hours=1)),
+            (None, None, None, None, None)]
+    df = spark.createDataFrame(rows, "i long, b boolean, d date, ts timestamp, ntz timestamp_ntz")
+    got = {r["column_name"]: (r["distinct_values"], r["missing"]) for r in profile.column_profile(df).collect()}
+    assert got == {"i": (3, 1), "b": (3, 1), "d": (3, 1), "ts": (3, 1), "ntz": (3, 1)}
