@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabletriage.functions.text import email_domain
 from tabletriage.operators import cleaning, metrics
 from tabletriage.plans.catalog import read_table
-from tabletriage.plans.stores import applied_inputs, store_location, upsert_latest
+from tabletriage.plans.stores import applied_inputs, read_current, store_location, upsert_latest
 
 TABLE = "contact_records"
 CURRENT_COLUMNS = ["customer_id", "name", "email", "city", "state", "country", "phone", "signup_date", "tags",
@@ -121,7 +121,6 @@ def merge_contact_changes(spark: SparkSession, tables_dir: str, store: str | Non
         current = upsert_latest(spark, rows, "current_contacts", keys=["customer_id"], order=["updated_at"],
                                 store=location, applied=batch)
     if current is None:
-        from tabletriage.plans.stores import read_current
         current = read_current(spark, location)
         if current is None:
             return spark.createDataFrame([], source.select(*CURRENT_COLUMNS).schema)

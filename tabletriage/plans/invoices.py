@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabletriage.functions.columns import exact_sum
 from tabletriage.functions.text import parse_amount
-from tabletriage.operators import business, metrics, quality
+from tabletriage.operators import business, cleaning, metrics, quality
 from tabletriage.plans.catalog import read_table
 from tabletriage.plans.stores import upsert_latest
 
@@ -87,8 +88,8 @@ SELECT 'updated_at', CAST(month(timezone('UTC', updated_at)) AS INTEGER), count(
 
 def add_processed_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every invoice row stamped with the run time (shown for its keys)."""
-    from tabletriage.operators.cleaning import add_processed_date as stamp
-    return stamp(invoices(spark, tables_dir)).select("invoice_id", "updated_at", "processed_date")
+    return cleaning.add_processed_date(invoices(spark, tables_dir)).select("invoice_id", "updated_at",
+                                                                            "processed_date")
 
 
 def parse_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +155,6 @@ def overdue_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: currently overdue invoices, their amount and the oldest due date."""
     current = current_invoices(invoices(spark, tables_dir), ["customer_id", "status", "amount", "due_date"]) \
         .filter(business.is_overdue(F.col("status")))
-    from tabletriage.functions.columns import exact_sum
     return current.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("overdue_invoices"),
         exact_sum(F.col("amount")).alias("overdue_amount"),

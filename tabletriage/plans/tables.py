@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletriage.functions.columns import roles_of
+from tabletriage.functions.columns import ROLE_KEYWORDS, roles_of
 from tabletriage.operators import insights, profile, quality
 from tabletriage.plans.catalog import DOMAIN_COLUMNS, DOMAIN_TABLES, SOURCE_COLUMN, read_table, sql_missing, union_all
 
@@ -91,7 +91,6 @@ def detect_column_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _roles_sql() -> str:
-    from tabletriage.functions.columns import ROLE_KEYWORDS
     pairs = ", ".join(f"('{role}', '{word}')" for role, words in ROLE_KEYWORDS.items() for word in words)
     tables = ", ".join(f"'{t}'" for t in DOMAIN_TABLES)
     return (f"WITH k(role, keyword) AS (VALUES {pairs}) "
