@@ -208,3 +208,18 @@ def test_a_slice_of_the_folder_runs_alone(spark, mixed_folder, scratch):
                            only=only)
     assert sorted((r["source_file"], r["status"]) for r in files.collect()) == [
         ("2024/invoices.csv", "processed"), ("notes.txt", "unsupported")]
+
+
+def test_command_line_runs_the_folder_job_with_a_rule_table(spark, mixed_folder, scratch):
+    from tabletriage.__main__ import main
+    rules = os.path.join(scratch, "rules.parquet")
+    # A made-up user rule set: anything mentioning a campaign is marketing, everything else falls back.
+    spark.createDataFrame([("custom", "marketing", 1, "content", "campaign")],
+                          "rule_set string, category string, priority int, target string, keyword string") \
+        .write.parquet(rules)
+    args = ["process-folder", "--input", mixed_folder, "--output", os.path.join(scratch, "out"),
+            "--reports", os.path.join(scratch, "rep"), "--rules", rules, "--rule-set", "custom"]
+    assert main(args, spark=spark) == 0
+    summary = spark.read.json(os.path.join(scratch, "rep", "summary_report")).first()
+    assert summary["total_files_processed"] == 5
+    assert sorted(summary["categories_found"]) == ["general", "marketing"]
