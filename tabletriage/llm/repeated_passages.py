@@ -35,8 +35,8 @@ WINDOW = 13
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Words whose windows a task holds at once.
 CHUNK = 1 << 20
-#: Buckets for each shuffle partition; several, so that partitions come out even.
-BUCKETS_PER_PARTITION = 8
+#: Parts of a shuffle partition that are in memory one at a time: for windows, and for texts.
+WINDOW_BUCKETS, TEXT_BUCKETS = 4, 2
 PACKED = "bucket int, found boolean, hashes binary, widths int, ids binary"
 
 
@@ -93,18 +93,24 @@ def _by_hash(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes >> np.uint64(33)).astype(np.int64) % buckets
 
 
-def repeated_windows(docs: DataFrame, buckets: int, size: int = WINDOW) -> DataFrame:
+def _by_bucket(df: DataFrame, partitions: int) -> DataFrame:
+    """Each partition gets equally many buckets, one after the other."""
+    return df.repartitionById(partitions, F.col("bucket") % partitions).sortWithinPartitions("bucket")
+
+
+def repeated_windows(docs: DataFrame, partitions: int, size: int = WINDOW) -> DataFrame:
     """Packed rows of (doc_id, hash): windows of a document that start in one with a smaller doc_id too.
 
-    ``bucket`` of the result is the doc_id modulo ``buckets``.
+    ``bucket`` of the result is the doc_id modulo ``TEXT_BUCKETS * partitions``.
     """
+    buckets, text_buckets = WINDOW_BUCKETS * partitions, TEXT_BUCKETS * partitions
 
     def send(hashes: list[np.ndarray], ids: list[int]) -> Iterator[pa.RecordBatch]:
         owner = np.repeat(np.array(ids, dtype=np.int64), [len(h) for h in hashes])
         joined = np.concatenate(hashes)
         least, others = _split_repeats(joined, owner)
         yield _pack(_by_hash(joined[least], buckets), False, joined[least], owner[least])
-        yield _pack(owner[others] % buckets, True, joined[others], owner[others])
+        yield _pack(owner[others] % text_buckets, True, joined[others], owner[others])
 
     def hash_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, ids, held = [], [], 0
@@ -122,18 +128,25 @@ def repeated_windows(docs: DataFrame, buckets: int, size: int = WINDOW) -> DataF
             yield from send(hashes, ids)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, ids, held = [], [], 0
         for group in whole_groups(batches, "bucket"):
             found = group["found"].to_numpy()
             if found.any():
                 yield from group.filter(pa.array(found)).to_batches()
-            hashes, ids = _unpack(group.filter(pa.array(~found)))
-            _, others = _split_repeats(hashes, ids)
-            if len(others):
-                yield _pack(ids[others] % buckets, True, hashes[others], ids[others])
+            sent = _unpack(group.filter(pa.array(~found)))
+            _, others = _split_repeats(*sent)
+            hashes.append(sent[0][others])
+            ids.append(sent[1][others])
+            held += len(others)
+            if held >= CHUNK:
+                yield _pack(np.concatenate(ids) % text_buckets, True, np.concatenate(hashes), np.concatenate(ids))
+                hashes, ids, held = [], [], 0
+        if held:
+            yield _pack(np.concatenate(ids) % text_buckets, True, np.concatenate(hashes), np.concatenate(ids))
 
     sent = docs.select("doc_id", "text").where("doc_id is not null and text is not null").mapInArrow(
         hash_documents, PACKED)
-    return sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(count, PACKED)
+    return _by_bucket(sent, partitions).mapInArrow(count, PACKED)
 
 
 def _describe(text: str | None, repeated: np.ndarray, size: int) -> tuple[int, int, str]:
@@ -161,10 +174,10 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, digest: bool =
     ``docs`` aren't read.
     """
     spark = docs.sparkSession
-    # An odd number, so that doc_ids with even gaps spread as well.
-    buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
-    windows = stored(repeated_windows(docs, buckets, size), "repeated_windows")
-    bucket = F.coalesce(F.pmod("doc_id", F.lit(buckets)), F.pmod(F.xxhash64("text"), F.lit(buckets))).cast("int")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    windows = stored(repeated_windows(docs, partitions, size), "repeated_windows")
+    buckets = F.lit(TEXT_BUCKETS * partitions)
+    bucket = F.coalesce(F.pmod("doc_id", buckets), F.pmod(F.xxhash64("text"), buckets)).cast("int")
     both = docs.select(bucket.alias("bucket"), "doc_id", "text").unionByName(
         windows.select("bucket", "hashes", "widths", "ids"), allowMissingColumns=True)
 
@@ -186,7 +199,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, digest: bool =
                 yield pa.record_batch([texts["doc_id"].combine_chunks(), *columns], names=names)
 
     names = ["doc_id", "n_words", "n_removed", "kept_sha256" if digest else "kept"]
-    return both.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+    return _by_bucket(both, partitions).mapInArrow(
         remove, f"doc_id long, n_words long, n_removed long, {names[-1]} string")
 
 
