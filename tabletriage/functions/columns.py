@@ -125,9 +125,10 @@ def value_keys(name: str, dtype: T.DataType) -> tuple[Column, Column]:
     return value_key(name, dtype), none_number
 
 
-def exact_sum(c: Column) -> Column:
-    """Sum of a fractional column as decimal(38,6), so the total does not depend on row order."""
-    return F.sum(c.cast("decimal(38,6)")).cast("double")
+def double_sum(c: Column) -> Column:
+    """Sum of a column as double, whatever its values' size, to 15 digits: later ones depend on row order."""
+    total = F.sum(c.cast("double"))
+    return F.when(total.isNotNull(), F.format_string("%.14e", total).cast("double"))
 
 
 def utc_wall_clock(c: Column, dtype: T.DataType) -> Column:

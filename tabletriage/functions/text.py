@@ -41,9 +41,9 @@ def money_text(x: Column) -> Column:
 
 
 def grouped_text(x: Column, decimals: int | None = None) -> Column:
-    """A number with thousands separators; integers without decimals unless asked."""
+    """A number with thousands separators, and with the decimals it has unless asked for some."""
     if decimals is None:
-        return F.format_number(x, 0)
+        return F.call_function("format_number", x, F.lit("#,##0.################"))
     return F.format_number(x, decimals)
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabletriage.functions.columns import exact_sum, qcol, utc_wall_clock
+from tabletriage.functions.columns import double_sum, qcol, utc_wall_clock
 
 # Lower-cased, trimmed status value that marks an invoice as overdue.
 OVERDUE_STATUS = "overdue"
@@ -57,7 +57,7 @@ def overdue_totals(current: DataFrame, status: str = "status", amount: str = "am
     """Count and amount of overdue rows (null status is not overdue); amount null if none."""
     rows = current.filter(is_overdue(qcol(status)))
     return rows.groupBy(*[qcol(b) for b in by]).agg(
-        F.count(F.lit(1)).alias("overdue_invoices"), exact_sum(qcol(amount)).alias("overdue_amount"))
+        F.count(F.lit(1)).alias("overdue_invoices"), double_sum(qcol(amount)).alias("overdue_amount"))
 
 
 def period_trend(df: DataFrame, date: str, value: str, grain: str = "month",
@@ -70,7 +70,7 @@ def period_trend(df: DataFrame, date: str, value: str, grain: str = "month",
     """
     dtype = df.schema[date].dataType
     period = F.trunc(F.to_date(utc_wall_clock(qcol(date), dtype)), grain).alias("period")
-    aggs = [F.coalesce(exact_sum(qcol(value)), F.lit(0.0)).alias(value_name)]
+    aggs = [F.coalesce(double_sum(qcol(value)), F.lit(0.0)).alias(value_name)]
     aggs += [expr.alias(name) for name, expr in (extra or {}).items()]
     grouped = df.filter(qcol(date).isNotNull()).groupBy(period).agg(*aggs)
     previous = F.lag(value_name).over(Window.orderBy("period"))
@@ -108,7 +108,7 @@ def rep_performance(lines: DataFrame, rep: str = "sales_rep", amount: str = "tot
                     order_id: str = "order_id") -> DataFrame:
     """Per trimmed sales rep (null left out): revenue, distinct orders and lines."""
     return lines.filter(qcol(rep).isNotNull()).groupBy(F.trim(qcol(rep)).alias("sales_rep")).agg(
-        F.coalesce(exact_sum(qcol(amount)), F.lit(0.0)).alias("revenue"),
+        F.coalesce(double_sum(qcol(amount)), F.lit(0.0)).alias("revenue"),
         F.count_distinct(qcol(order_id)).alias("orders"),
         F.count(F.lit(1)).alias("lines"),
     )

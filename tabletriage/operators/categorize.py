@@ -35,9 +35,6 @@ DEFAULT_CATEGORY_KEYWORDS: tuple[tuple[str, tuple[str, ...], tuple[str, ...]], .
      ("campaign", "click", "conversion", "lead", "marketing")),
 )
 
-# Largest rule table a run accepts; rules are configuration compiled into one expression.
-MAX_CATEGORY_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class CategoryRule:
@@ -59,9 +56,7 @@ def rules_from_table(rules_df: DataFrame, rule_set: str | None = None) -> list[C
     """Rules from a table with columns (category, priority, target, keyword[, rule_set])."""
     if rule_set is not None:
         rules_df = rules_df.filter(F.col("rule_set") == rule_set)
-    rows = rules_df.select("category", "priority", "target", "keyword").limit(MAX_CATEGORY_RULES + 1).collect()
-    if len(rows) > MAX_CATEGORY_RULES:
-        raise ValueError(f"more than {MAX_CATEGORY_RULES} category rules")
+    rows = rules_df.select("category", "priority", "target", "keyword").collect()
     return [CategoryRule(r["category"], int(r["priority"]), r["target"], r["keyword"]) for r in rows]
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabletriage.functions.columns import (
+    double_sum,
     field_types,
     is_missing,
     is_numeric,
@@ -30,8 +31,6 @@ from tabletriage.operators import metrics
 from tabletriage.operators.profile import profile_with_shares
 
 INSIGHT_COLUMNS = ["position", "metric", "type", "column_name", "number", "value"]
-# A general file's report keeps this many profile insights (two per column, first columns first).
-GENERAL_INSIGHT_LIMIT = 20
 AGGREGATES = ("sum", "avg", "min", "max", "count", "count_distinct", "missing_pct")
 
 
@@ -62,8 +61,8 @@ def _rule_value(rule: MetricRule, name: str, dtype: T.DataType) -> tuple[Column,
     if agg in ("sum", "avg"):
         if not is_numeric(dtype):
             return None
-        number = F.sum(c.cast("decimal(38,6)")).cast("double") if agg == "sum" else \
-            F.try_divide(F.sum(c.cast("decimal(38,6)")).cast("double"), F.count(c).cast("double"))
+        number = double_sum(c) if agg == "sum" else \
+            F.try_divide(double_sum(c), F.count(c).cast("double"))
         return number, F.format_number(number, 2)
     if agg in ("min", "max"):
         fn = F.min if agg == "min" else F.max
@@ -141,7 +140,7 @@ def _ordinal(names: Sequence[str]) -> Column:
 
 
 def _number_text(x: Column, integral: bool) -> Column:
-    return F.format_number(x, 0) if integral else F.format_number(x, 1)
+    return F.format_number(x, 0) if integral else F.call_function("format_number", x, F.lit("#,##0.0###############"))
 
 
 def _nonzero(c: Column) -> Column:
@@ -181,7 +180,7 @@ def customer_insights(df: DataFrame, by: Sequence[str]) -> DataFrame:
     # Labels use Python's title case ("billing_city" -> "Billing_City"), which initcap does not match.
     titles = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(n.title()))])
     titled = F.concat(F.lit("Top "), F.element_at(titles, F.col("column_name")), F.lit("s"))
-    shown = F.least(F.col("distinct_values"), F.lit(10))
+    shown = F.col("distinct_values")
     parts.append(_rows(locations, by, (None, 10000 + _ordinal(names), titled, "geographic", F.col("column_name"),
                                        shown, F.format_string("%d unique locations", shown))))
     return _union(parts)
@@ -253,8 +252,8 @@ def marketing_insights(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def general_insights(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Completeness and uniqueness of the first ten columns (the report's first twenty insights)."""
-    names = [n for n, _ in field_types(df, exclude=by)][: GENERAL_INSIGHT_LIMIT // 2]
+    """Completeness and uniqueness of every column."""
+    names = [n for n, _ in field_types(df, exclude=by)]
     prof = profile_with_shares(df, by, names)
     return _rows(
         prof, by,

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tabletriage.functions.columns import (
     common_numeric_type,
-    exact_sum,
+    double_sum,
     field_types,
     is_integral,
     is_numeric,
@@ -51,7 +51,7 @@ def _empty_like(df: DataFrame, by: Sequence[str], schema: str) -> DataFrame:
 
 
 def _sum_of(c: Column, dtype: T.DataType) -> Column:
-    return F.sum(c.cast("long")) if is_integral(dtype) else exact_sum(c)
+    return F.sum(c.cast("long")) if is_integral(dtype) else double_sum(c)
 
 
 def amount_stats(df: DataFrame, cols: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
@@ -71,7 +71,7 @@ def amount_stats(df: DataFrame, cols: Sequence[str] | None = None, by: Sequence[
     entries = []
     for i, (name, dtype) in enumerate(picked):
         value = parse_amount(qcol(name), dtype)
-        aggs += [exact_sum(value).alias(f"__t{i}"), F.min(value).alias(f"__lo{i}"),
+        aggs += [double_sum(value).alias(f"__t{i}"), F.min(value).alias(f"__lo{i}"),
                  F.max(value).alias(f"__hi{i}"), F.count(value).alias(f"__n{i}")]
         entries.append(F.struct(
             F.lit(name).alias("column_name"),
@@ -153,7 +153,8 @@ def top_locations(df: DataFrame, cols: Sequence[str] | None = None, k: int = 10,
                for name, dtype in picked]
     long = unpivot_structs(df, list(by), entries)
     counted = long.groupBy(*_keys(by), "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
-    distinct = counted.groupBy(*_keys(by), "column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    # Using ``rows`` keeps this branch's plan equal to the ranking's, so that both share one scan and shuffle.
+    distinct = counted.groupBy(*_keys(by), "column_name").agg(F.count_if(F.col("rows") > 0).alias("distinct_values"))
     ranked = top_values(counted, list(by) + ["column_name"], "value", k)
     # One row per (group, column) on the right: bounded by files x columns, never by rows.
     return ranked.join(distinct, on=list(by) + ["column_name"]).select(

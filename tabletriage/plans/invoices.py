@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletriage.functions.columns import exact_sum
+from tabletriage.functions.columns import double_sum
 from tabletriage.functions.text import parse_amount
 from tabletriage.operators import business, cleaning, metrics, quality
 from tabletriage.plans.catalog import read_table
@@ -157,7 +157,7 @@ def overdue_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter(business.is_overdue(F.col("status")))
     return current.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("overdue_invoices"),
-        exact_sum(F.col("amount")).alias("overdue_amount"),
+        double_sum(F.col("amount")).alias("overdue_amount"),
         F.min("due_date").alias("oldest_due_date"),
     )
 

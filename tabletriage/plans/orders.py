@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletriage.functions.columns import exact_sum
+from tabletriage.functions.columns import double_sum
 from tabletriage.operators import business, metrics, profile
 from tabletriage.plans.catalog import DOMAIN_COLUMNS, read_table, sql_missing
 from tabletriage.plans.stores import write_table
@@ -75,7 +75,7 @@ def sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.agg(
         F.count(F.lit(1)).alias("sales_lines"),
         F.count_distinct("order_id").alias("orders"),
-        exact_sum(F.col("total_amount")).alias("revenue"),
+        double_sum(F.col("total_amount")).alias("revenue"),
     )
 
 

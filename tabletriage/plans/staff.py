@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletriage.functions.columns import exact_sum
+from tabletriage.functions.columns import double_sum
 from tabletriage.operators import cleaning, metrics
 from tabletriage.plans.catalog import DOMAIN_COLUMNS, read_table
 
@@ -44,7 +44,7 @@ def salary_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headcount and salary average and extremes per exact department value."""
     return staff(spark, tables_dir).groupBy("department").agg(
         F.count(F.lit(1)).alias("headcount"),
-        F.try_divide(exact_sum(F.col("salary")), F.count("salary").cast("double")).alias("average"),
+        F.try_divide(double_sum(F.col("salary")), F.count("salary").cast("double")).alias("average"),
         F.min("salary").alias("minimum"),
         F.max("salary").alias("maximum"),
     )

@@ -14,9 +14,6 @@ from tabletriage.functions.columns import ROLE_KEYWORDS, roles_of
 from tabletriage.operators import insights, profile, quality
 from tabletriage.plans.catalog import DOMAIN_COLUMNS, DOMAIN_TABLES, SOURCE_COLUMN, read_table, sql_missing, union_all
 
-# Largest number of metric rules one run accepts; rules are configuration, matched against column names.
-MAX_METRIC_RULES = 10_000
-
 
 def _tables(spark: SparkSession, tables_dir: str) -> list[tuple[str, DataFrame]]:
     return [(name, read_table(spark, tables_dir, name)) for name in DOMAIN_TABLES]
@@ -145,11 +142,8 @@ FILE_OVERVIEW_BY_DROP_SQL = "\nUNION ALL\n".join(
 def custom_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User-defined metrics from the metric rule table, over every matching column of every table."""
     rules_df = read_table(spark, tables_dir, "metric_rules")
-    # The rule table is configuration: a bounded list matched against column names when planning.
-    rows = rules_df.limit(MAX_METRIC_RULES + 1).collect()
-    if len(rows) > MAX_METRIC_RULES:
-        raise ValueError(f"more than {MAX_METRIC_RULES} metric rules")
-    rules = insights.rules_from_rows(rows)
+    # The rule table is configuration: a list matched against column names when planning.
+    rules = insights.rules_from_rows(rules_df.collect())
     frames = [out for name, df in _tables(spark, tables_dir)
               if (out := insights.custom_insights(df, rules, name, exclude=[SOURCE_COLUMN])) is not None]
     if not frames:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 SCHEME_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 # Lower-cased file suffixes and the reader each one selects; any other suffix is unsupported.
 READERS = {".csv": "csv", ".json": "json", ".parquet": "parquet"}
-MANIFEST_SCHEMA = "source_file string, size_bytes bigint, modified_at timestamp, path string"
 
 
 def root_path(root: str) -> str:
@@ -59,17 +58,12 @@ def reader_for(source_file: Column) -> Column:
 def discover_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file under ``root`` at any depth: relative path, size and modification time.
 
-    Folders are not rows; an empty or missing folder gives no rows. Spark's
+    Folders are not rows; an empty folder gives no rows, a missing one is an error. Spark's
     file listing leaves out names starting with '_' or '.', as it does for
     every file source.
     """
-    try:
-        listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                   .load(root).select("path", "length", "modificationTime"))
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return spark.createDataFrame([], MANIFEST_SCHEMA)
-        raise
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+               .load(root).select("path", "length", "modificationTime"))
     return listing.select(
         relative_path(F.col("path"), root).alias("source_file"),
         F.col("length").alias("size_bytes"),

@@ -141,7 +141,7 @@ def _probe_parquet(spark: SparkSession, paths: list[str]) -> dict[str, tuple[T.S
         try:
             return path, spark.read.option("ignoreCorruptFiles", "true").parquet(glob_escape(path)).schema, None
         except Exception as error:
-            return path, None, f"{type(error).__name__}: {str(error)[:300]}"
+            return path, None, f"{type(error).__name__}: {error}"
 
     with ThreadPoolExecutor(max_workers=PARQUET_PROBE_THREADS) as pool:
         return {path: (schema, err) for path, schema, err in pool.map(probe, paths)}
@@ -152,7 +152,7 @@ def _read_group(spark: SparkSession, root: str, reader: str, paths: list[str],
     escaped = [glob_escape(p) for p in paths]
     opts = dict(options or {})
     if reader == "csv":
-        base = spark.read.options(**{"header": "true", "inferSchema": "true", **opts}).csv(escaped)
+        base = spark.read.options(**{"header": "true", "inferSchema": "true", "escape": '"', **opts}).csv(escaped)
         order = F.struct(F.col("_metadata.file_block_start").alias("block"),
                          F.monotonically_increasing_id().alias("row"))
     elif reader == "json":
@@ -207,7 +207,7 @@ def _open_group(spark: SparkSession, scan: LandingScan, reader: str, members: li
                 _open_group(spark, scan, reader, [member], schema, options, persist)
             return
         state = members[0]
-        state.status, state.error = "failed", f"{type(error).__name__}: {str(error)[:300]}"
+        state.status, state.error = "failed", f"{type(error).__name__}: {error}"
         return
     if reader == "json":
         group.columns = sorted(group.columns)

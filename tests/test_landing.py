@@ -11,6 +11,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tabletriage.plans.folder import FolderRun, process_folder, read_written
 from tabletriage.sources.landing import discover_files
@@ -58,7 +59,8 @@ def test_discover_lists_every_file_with_its_size(spark, mixed_folder):
 def test_empty_folder_gives_no_rows(spark, scratch):
     os.makedirs(os.path.join(scratch, "empty"))
     assert discover_files(spark, os.path.join(scratch, "empty")).count() == 0
-    assert discover_files(spark, os.path.join(scratch, "missing")).count() == 0
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        discover_files(spark, os.path.join(scratch, "missing"))
 
 
 def test_screening_of_a_mixed_folder(spark, mixed_folder):
@@ -223,3 +225,13 @@ def test_command_line_runs_the_folder_job_with_a_rule_table(spark, mixed_folder,
     summary = spark.read.json(os.path.join(scratch, "rep", "summary_report")).first()
     assert summary["total_files_processed"] == 5
     assert sorted(summary["categories_found"]) == ["general", "marketing"]
+
+
+def test_long_numbers_and_doubled_quotes_do_not_stop_a_run(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "invoice.csv"), "w") as file:
+        file.write('item,amount\n"Bolt 3"" steel",' + "7" * 40 + "\nNut,0.0000004\n")
+    files = process_folder(spark, folder, os.path.join(scratch, "out"), os.path.join(scratch, "reports")).collect()
+    assert [(r.source_file, r.status, r.row_count, r.columns) for r in files] == [
+        ("invoice.csv", "processed", 2, ["item", "amount"])]

@@ -167,10 +167,10 @@ def test_column_roles():
     assert roles_of("drop_id") == []
 
 
-def test_general_insights_keep_twenty(spark):
+def test_general_insights_cover_every_column(spark):
     df = spark.createDataFrame([tuple(range(12))], ", ".join(f"c{i} int" for i in range(12)))
     shown = insights.category_insights(df, "general").collect()
-    assert len(shown) == 20
+    assert len(shown) == 24
     assert len(quality.missing_value_alerts(df).collect()) == 0
 
 
