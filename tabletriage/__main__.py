@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tabletriage.operators.categorize import rules_from_table
+from tabletriage.operators.insights import rules_from_rows
 from tabletriage.plans import campaigns, contacts, folder, invoices, orders, staff, stock, tables
 from tabletriage.session import get_session
 from tabletriage.streaming.incremental import process_new_files
@@ -53,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--mode", default="cascade", choices=["cascade", "name_first"])
         p.add_argument("--rules")
         p.add_argument("--rule-set", default=None)
+        p.add_argument("--metrics", help="table of metric rules, for figures beside the built-in ones")
         if name == "process-new-files":
             p.add_argument("--state", required=True)
     q = sub.add_parser("query")
@@ -81,12 +83,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             writer.parquet(args.out)
         return 0
     rules = rules_from_table(spark.read.parquet(args.rules), args.rule_set) if args.rules else None
+    metric_rules = rules_from_rows(spark.read.parquet(args.metrics).collect()) if args.metrics else ()
     if args.command == "process-folder":
         files = folder.process_folder(spark, args.input, args.output, args.reports, rules=rules, mode=args.mode,
-                                      fmt=args.format)
+                                      fmt=args.format, metric_rules=metric_rules)
     else:
         files = process_new_files(spark, args.input, args.output, args.reports, args.state, rules=rules,
-                                  mode=args.mode, fmt=args.format)
+                                  mode=args.mode, fmt=args.format, metric_rules=metric_rules)
     folder.status_counts(files).show(truncate=False)
     return 0
 

@@ -31,11 +31,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tabletriage.operators.categorize import SAMPLE_ROWS, CategoryRule, category_expr, default_rules, sample_content
 from tabletriage.operators.cleaning import clean
-from tabletriage.operators.insights import INSIGHT_COLUMNS, category_insights
+from tabletriage.operators.insights import INSIGHT_COLUMNS, MetricRule, category_insights, custom_insights
 from tabletriage.operators.profile import profile_with_shares
 from tabletriage.operators.quality import ALERT_COLUMNS, generate_alerts
 from tabletriage.plans.catalog import union_all
-from tabletriage.plans.stores import commit, read_current
+from tabletriage.plans.stores import commit, read_current, replace_rows
 from tabletriage.sources import sinks
 from tabletriage.sources.readers import ORDER, SOURCE_FILE, LandingScan, scan_folder, states_frame
 
@@ -48,6 +48,8 @@ ALERTS_SCHEMA = ("source_file string, file_category string, column_name string,
 BOOKKEEPING = [SOURCE_FILE, "file_category"]
 # Jobs planned or submitted at once (one per group and category).
 WRITE_THREADS = 8
+# User-defined figures follow a file's own ones, in order of their rules.
+CUSTOM_POSITION = 1_000_000
 
 
 def _now() -> dt.datetime:
@@ -60,7 +62,7 @@ class FolderRun:
     def __init__(self, spark: SparkSession, input_root: str, rules: Iterable[CategoryRule] | None = None,
                  mode: str = "cascade", at: dt.datetime | None = None, only: DataFrame | None = None,
                  readers: tuple[str, ...] = ("csv", "json", "parquet"), persist: bool = True,
-                 reader_options: dict[str, dict] | None = None):
+                 reader_options: dict[str, dict] | None = None, metric_rules: Sequence[MetricRule] = ()):
         self.spark = spark
         self.input_root = input_root
         self.rules = list(rules) if rules is not None else default_rules()
@@ -70,6 +72,7 @@ class FolderRun:
         self.readers = readers
         self.persist = persist
         self.reader_options = reader_options or {}
+        self.metric_rules = metric_rules
         self._scan: LandingScan | None = None
         self._categories: dict[str, str] | None = None
 
@@ -154,10 +157,19 @@ class FolderRun:
             SOURCE_FILE, F.lit(category).alias("file_category"), *ALERT_COLUMNS))
 
     def insight_parts(self) -> list[DataFrame]:
-        """Display insights of each group and category."""
-        return self._parts(lambda frame, category: category_insights(frame, category, by=[SOURCE_FILE]).select(
+        """Display insights of each group and category, then those of the user's metric rules."""
+        parts = self._parts(lambda frame, category: category_insights(frame, category, by=[SOURCE_FILE]).select(
             SOURCE_FILE, F.lit(category).alias("file_category"), *INSIGHT_COLUMNS))
 
+        def custom(frame: DataFrame, category: str) -> DataFrame | None:
+            found = custom_insights(frame, self.metric_rules, category, by=[SOURCE_FILE])
+            return None if found is None else found.select(
+                SOURCE_FILE, F.lit(category).alias("file_category"),
+                (F.col("rule_id") + CUSTOM_POSITION).cast("int").alias("position"), F.col("label").alias("metric"),
+                F.col("insight_type").alias("type"), "column_name", "number", "value")
+
+        return parts + [part for part in self._parts(custom) if part is not None] if self.metric_rules else parts
+
     def alerts(self) -> DataFrame:
         """Missing-value alerts on every column plus each category's business alerts, raw rows."""
         parts = self.alert_parts()
@@ -250,30 +262,39 @@ def publish_reports(files: DataFrame, insights: DataFrame, alerts: DataFrame, re
 def process_folder(spark: SparkSession, input_root: str, output_root: str, reports_root: str,
                    rules: Iterable[CategoryRule] | None = None, mode: str = "cascade",
                    at: dt.datetime | None = None, fmt: str = "csv",
-                   reader_options: dict[str, dict] | None = None, only: DataFrame | None = None) -> DataFrame:
+                   reader_options: dict[str, dict] | None = None, only: DataFrame | None = None,
+                   metric_rules: Sequence[MetricRule] = ()) -> DataFrame:
     """The whole batch run; returns the ``files`` table as written.
 
     A file that cannot be read is recorded as 'failed' and the run goes on; a
     folder that cannot be listed stops it. ``reader_options`` maps 'csv',
     'json' or 'parquet' to extra reader options, for example
-    ``{"csv": {"inferSchema": "false"}}`` to read every CSV column as text
-    and skip the inference pass over large landings. ``only`` (a DataFrame
-    with ``source_file``) limits the run to those files, so a very large
-    folder can be processed in slices; each slice's reports then describe
-    that slice.
+    ``{"json": {"multiLine": "true"}}`` for files that hold one JSON document
+    each. With ``inferSchema`` off, CSV columns are text and have no numeric
+    figures. ``only`` (a DataFrame with ``source_file``) limits the run to
+    those files, so a very large folder can be processed in slices; results
+    stored for other files stay, and the reports describe all of them.
+    ``metric_rules`` adds figures of the user's own to every file with a matching column.
     """
-    run = FolderRun(spark, input_root, rules=rules, mode=mode, at=at, reader_options=reader_options, only=only)
+    run = FolderRun(spark, input_root, rules=rules, mode=mode, at=at, reader_options=reader_options, only=only,
+                    metric_rules=metric_rules)
+
+    def save(name: str, parts: list[DataFrame]) -> DataFrame:
+        if only is None:
+            return commit(spark, f"{reports_root}/{name}", parts)
+        return replace_rows(spark, f"{reports_root}/{name}", parts, only, SOURCE_FILE)
+
     try:
         run.categories
         with ThreadPoolExecutor(max_workers=3) as pool:
             written = pool.submit(run.write_output, output_root, fmt)
-            insights_job = pool.submit(lambda: commit(spark, f"{reports_root}/insights", run.insight_parts()
-                                                      or spark.createDataFrame([], INSIGHTS_SCHEMA)))
-            alerts_job = pool.submit(lambda: commit(spark, f"{reports_root}/alerts", run.alert_parts()
-                                                    or spark.createDataFrame([], ALERTS_SCHEMA)))
+            insights_job = pool.submit(lambda: save("insights", run.insight_parts()
+                                                    or [spark.createDataFrame([], INSIGHTS_SCHEMA)]))
+            alerts_job = pool.submit(lambda: save("alerts", run.alert_parts()
+                                                  or [spark.createDataFrame([], ALERTS_SCHEMA)]))
             written.result()
             insights, alerts = insights_job.result(), alerts_job.result()
-        files = commit(spark, f"{reports_root}/files", run.files())
+        files = save("files", [run.files()])
     finally:
         run.close()
     publish_reports(files, insights, alerts, reports_root, run.at)

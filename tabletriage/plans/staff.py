@@ -69,4 +69,5 @@ DROP_EMPTY_ROWS_SQL = "SELECT * FROM staff_roster WHERE NOT (" + " AND ".join(
 
 def clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The roster cleaned as every file is before writing: empty rows dropped, text trimmed, run time added."""
-    return cleaning.clean(staff(spark, tables_dir), exclude=["drop_path"])
+    filled = cleaning.drop_empty_rows(staff(spark, tables_dir), exclude=["drop_path"])
+    return cleaning.add_processed_date(cleaning.trim_strings(filled))

@@ -93,6 +93,15 @@ def commit(spark: SparkSession, store: str, data: DataFrame | Sequence[DataFrame
     return _read_version(spark, store, folder)
 
 
+def replace_rows(spark: SparkSession, store: str, fresh: Sequence[DataFrame], handled: DataFrame, key: str) -> DataFrame:
+    """Commit the stored rows whose ``key`` isn't in ``handled``, plus the ``fresh`` rows."""
+    current = read_current(spark, store)
+    if current is None:
+        return commit(spark, store, fresh)
+    kept = current.join(handled.select(key).distinct(), key, "left_anti")
+    return commit(spark, store, [kept.select(*fresh[0].columns), *fresh])
+
+
 def upsert_latest(spark: SparkSession, updates: DataFrame, name: str, keys: Sequence[str], order: Sequence[str],
                   store: str | None = None, applied: Sequence[str] = ()) -> DataFrame:
     """Merge ``updates`` into the current table: per key, the row with the greatest ``order`` wins.

@@ -1,21 +1,23 @@
 """Read a landing folder's files by type, one Spark scan per group of alike files.
 
 Files are never read one by one. CSV files are grouped by their exact header
-line, JSON files by the set of field names their objects hold, and Parquet
-files by their schema. Each group is one scan, with every row tied to its
+line and by what each column's values look like, JSON files by the names and
+types of their objects' fields, and Parquet files by their schema. Each group is one scan, with every row tied to its
 file by a ``source_file`` column. A multi-file CSV scan binds columns by
 position, so grouping by header is what keeps files with different column
-orders apart. Types are inferred per group: a column can come out wider than
-a single file alone would make it.
+orders apart, and grouping by the values' kinds keeps a neighbour's text from
+turning a file's numbers into text.
 
-Finding the groups costs one text scan over the CSV files (first lines only
-matter) and one over the JSON files (each line parsed once), plus a footer
-read per Parquet file; these footer reads run concurrently.
+Finding the groups costs a text scan over the CSV files for their headers, a
+pass over those that share one, a scan over the JSON files (each line parsed
+once), and a footer read per Parquet file; these footer reads run concurrently.
 """
 
 from __future__ import annotations
 
+import csv
 import json
+import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -36,6 +38,9 @@ PARQUET_PROBE_THREADS = 8
 GROUP_THREADS = 8
 # Characters Spark's CSV reader treats as blank around a line.
 BLANK = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# What a CSV value can look like, the narrowest first; each kind is a bit of a column's mask.
+KINDS = ("int", "bigint", "decimal(38,0)", "double", "date", "timestamp", "boolean", "string")
+DAY = r"^\d{4}-\d{2}-\d{2}"
 
 
 @dataclass
@@ -114,20 +119,65 @@ def _first_lines(spark: SparkSession, root: str, paths: list[str]) -> dict[str,
     return {r["source_file"]: r["header"] for r in heads.collect()}
 
 
-def _json_shapes(spark: SparkSession, root: str, paths: list[str]) -> dict[str, dict]:
-    """Per JSON file: non-blank lines, lines holding one object, and the sorted field names."""
-    text = spark.read.text([glob_escape(p) for p in paths]).select(_source_file(root).alias("source_file"), "value")
-    parsed = F.from_json("value", T.MapType(T.StringType(), T.StringType()))
-    stripped = F.regexp_replace("value", BLANK, "")
-    lines = text.select(
-        "source_file",
-        (stripped != "").alias("filled"),
-        F.when(stripped.startswith("{") & stripped.endswith("}"), parsed).alias("obj"),
-    )
+def _value_kind(c: Column) -> Column:
+    """The bit of the narrowest of ``KINDS`` that a CSV value fits, null for null; padded values are text."""
+    tests = [c.try_cast("int").isNotNull(), c.try_cast("bigint").isNotNull(), c.rlike(r"^[+-]?\d{19,38}$"),
+             c.try_cast("double").isNotNull(), c.rlike(DAY + "$") & c.try_cast("date").isNotNull(),
+             c.rlike(DAY + r"[T ]\d{2}:\d{2}") & c.try_cast("timestamp").isNotNull(),
+             F.lower(c).isin("true", "false")]
+    kind = F.when(c.rlike(r"^\s|\s$"), F.lit(1 << len(tests)))
+    for bit, test in enumerate(tests):
+        kind = kind.when(test, F.lit(1 << bit))
+    return F.when(c.isNotNull(), kind.otherwise(F.lit(1 << len(tests))))
+
+
+def _column_kind(mask: int | None) -> str:
+    """The narrowest of ``KINDS`` for a column that holds the kinds in ``mask``, 'void' if it holds no value."""
+    if not mask:
+        return "void"
+    widest = mask.bit_length() - 1
+    families = {0: "number", 1: "number", 2: "number", 3: "number", 4: "time", 5: "time"}
+    mixed = {families.get(bit, KINDS[bit]) for bit in range(len(KINDS)) if mask >> bit & 1}
+    return KINDS[widest] if len(mixed) == 1 else "string"
+
+
+def _alike_csv(spark: SparkSession, root: str, members: list[FileState], options: dict | None) -> list[list[FileState]]:
+    """Files of one header, parted so that every file of a part has the same kinds of columns."""
+    if str((options or {}).get("inferSchema", "true")).lower() == "false":
+        return [members]
+    text = _read_group(spark, root, "csv", [m.path for m in members], options={**(options or {}), "inferSchema": "false"})
+    masks = text.groupBy(SOURCE_FILE).agg(F.array(*[
+        F.bit_or(_value_kind(F.col("`" + c.replace("`", "``") + "`")))
+        for c in text.columns if c not in (SOURCE_FILE, ORDER)]).alias("masks"))
+    kinds = {r[SOURCE_FILE]: tuple(map(_column_kind, r["masks"])) for r in masks.collect()}
+    parts = defaultdict(list)
+    for member in members:
+        parts[kinds.get(member.source_file)].append(member)
+    return list(parts.values())
+
+
+def _json_shapes(spark: SparkSession, root: str, paths: list[str], multi_line: bool = False) -> dict[str, dict]:
+    """Per JSON file: non-blank lines, lines holding just one object, sorted field names, and the fields' types.
+
+    With ``multi_line`` a whole file counts as one line, which may also hold an array of objects.
+    """
+    text = spark.read.text([glob_escape(p) for p in paths], wholetext=multi_line).select(
+        _source_file(root).alias("source_file"), F.regexp_replace("value", BLANK, "").alias("value"))
+    # In brackets, a line with anything beside its object is not valid or has two elements.
+    listed = F.concat(F.lit("["), "value", F.lit("]"))
+    if multi_line:
+        listed = F.when(F.col("value").startswith("["), F.col("value")).otherwise(listed)
+    lines = text.filter("value != ''").select(
+        "source_file", "value", F.from_json(listed, T.ArrayType(T.MapType(T.StringType(), T.StringType()))).alias("objs"))
+    one = F.col("objs").isNotNull() & ~F.exists("objs", lambda o: o.isNull())
+    if not multi_line:
+        one &= F.size("objs") == 1
+    names = F.array_sort(F.array_distinct(F.flatten(F.transform("objs", F.map_keys))))
     shapes = lines.groupBy("source_file").agg(
-        F.count_if("filled").alias("lines"),
-        F.count_if(F.col("filled") & F.col("obj").isNotNull()).alias("objects"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.array_sort(F.map_keys("obj")))))).alias("keys"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(one).alias("objects"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(names)))).alias("keys"),
+        F.schema_of_variant_agg(F.try_parse_json("value")).alias("types"),
     )
     return {r["source_file"]: r.asDict() for r in shapes.collect()}
 
@@ -148,7 +198,13 @@ def _probe_parquet(spark: SparkSession, paths: list[str]) -> dict[str, tuple[T.S
 
 
 def _read_group(spark: SparkSession, root: str, reader: str, paths: list[str],
-                schema: T.StructType | None = None, options: dict | None = None) -> DataFrame:
+                schema: T.StructType | None = None, options: dict | None = None,
+                fields: list[str] | None = None) -> DataFrame:
+    """``source_file``, the row order and the data columns of some files.
+
+    Data columns named like the engine's own get underscores appended. ``fields`` lists the
+    fields of JSON objects; those that only hold ``{}`` have no type of their own and are read as text.
+    """
     escaped = [glob_escape(p) for p in paths]
     opts = dict(options or {})
     if reader == "csv":
@@ -157,16 +213,24 @@ def _read_group(spark: SparkSession, root: str, reader: str, paths: list[str],
                          F.monotonically_increasing_id().alias("row"))
     elif reader == "json":
         base = spark.read.options(**opts).json(escaped)
+        untyped = [T.StructField(name, T.StringType()) for name in fields or () if name not in base.columns]
+        if untyped:
+            base = spark.read.schema(T.StructType(base.schema.fields + untyped)).options(**opts).json(escaped)
         order = F.struct(F.col("_metadata.file_block_start").alias("block"),
                          F.monotonically_increasing_id().alias("row"))
     else:
         base = (spark.read.schema(schema) if schema is not None else spark.read).options(**opts).parquet(*escaped)
         order = F.struct(F.lit(0).cast("bigint").alias("block"), F.col("_metadata.row_index").alias("row"))
-    clash = [c for c in base.columns if c in RESERVED]
-    if clash:
-        raise ValueError(f"file columns {clash} clash with the names the engine adds")
+    taken = {c.lower() for c in base.columns} | set(RESERVED)
+
+    def own_name(name: str) -> str:
+        if name.lower() in RESERVED:
+            while name.lower() in taken:
+                name += "_"
+        return name
+
     return base.select(_source_file(root).alias(SOURCE_FILE), order.alias(ORDER),
-                       *[F.col("`" + c.replace("`", "``") + "`") for c in base.columns])
+                       *[F.col("`" + c.replace("`", "``") + "`").alias(own_name(c)) for c in base.columns])
 
 
 def _null_cells(columns: list[str]) -> Column:
@@ -187,33 +251,47 @@ def _measure(group: FileGroup) -> dict[str, tuple[int, int]]:
 
 
 def _open_group(spark: SparkSession, scan: LandingScan, reader: str, members: list[FileState],
-                schema: T.StructType | None, options: dict | None, persist: bool) -> None:
-    """Read a group, measure its files and record them; on failure retry the files one by one."""
+                schema: T.StructType | None, options: dict | None, persist: bool, alike: bool = False) -> None:
+    """Read a group, measure its files and record them; a group that fails is tried again in halves.
+
+    Files come with the column names found in them. CSV files are first parted by their
+    columns' kinds, unless they are known to be ``alike``.
+    """
     # Text groups are parsed (and their types inferred) once and kept; Parquet groups are cheaper
     # to re-scan with column pruning than to copy whole into the cache.
-    persist = persist and reader != "parquet"
+    kept = persist and reader != "parquet"
     try:
-        ordered = _read_group(spark, scan.root, reader, [m.path for m in members], schema, options)
-        if persist:
+        if reader == "csv" and len(members) > 1 and not alike:
+            parts = _alike_csv(spark, scan.root, members, options)
+            if len(parts) > 1:
+                for part in parts:
+                    _open_group(spark, scan, reader, part, schema, options, persist, alike=True)
+                return
+        ordered = _read_group(spark, scan.root, reader, [m.path for m in members], schema, options,
+                              members[0].columns)
+        if kept:
             ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
         columns = [c for c in ordered.columns if c not in (SOURCE_FILE, ORDER)]
-        group = FileGroup(reader, columns, [m.source_file for m in members], ordered, persist)
+        group = FileGroup(reader, columns, [m.source_file for m in members], ordered, kept)
         measured = _measure(group)
     except Exception as error:
-        if persist and "ordered" in locals():
+        if kept and "ordered" in locals():
             ordered.unpersist()
         if len(members) > 1:
-            for member in members:
-                _open_group(spark, scan, reader, [member], schema, options, persist)
+            half = len(members) // 2
+            for part in (members[:half], members[half:]):
+                _open_group(spark, scan, reader, part, schema, options, persist, alike)
             return
         state = members[0]
-        state.status, state.error = "failed", f"{type(error).__name__}: {error}"
+        state.columns, state.status, state.error = None, "failed", f"{type(error).__name__}: {error}"
         return
     if reader == "json":
         group.columns = sorted(group.columns)
     for member in members:
         rows, nulls = measured.get(member.source_file, (0, 0))
-        member.row_count, member.null_cells, member.columns = rows, nulls, list(group.columns)
+        member.row_count, member.null_cells = rows, nulls
+        if len(member.columns or ()) != len(group.columns):
+            member.columns = list(group.columns)
         member.status = "processed" if rows > 0 else "empty"
     live = [m.source_file for m in members if m.status == "processed"]
     if live:
@@ -258,7 +336,9 @@ def scan_folder(spark: SparkSession, root: str, only: DataFrame | None = None,
     # The three shape-finding passes are independent jobs; run them side by side.
     with ThreadPoolExecutor(max_workers=3) as pool:
         headers_job = pool.submit(_first_lines, spark, root, [s.path for s in csv_files]) if csv_files else None
-        shapes_job = pool.submit(_json_shapes, spark, root, [s.path for s in json_files]) if json_files else None
+        multi_line = str((json_options or {}).get("multiLine", "false")).lower() == "true"
+        shapes_job = (pool.submit(_json_shapes, spark, root, [s.path for s in json_files], multi_line)
+                      if json_files else None)
         probed_job = pool.submit(_probe_parquet, spark, [s.path for s in parquet_files]) if parquet_files else None
         headers = headers_job.result() if headers_job else {}
         shapes = shapes_job.result() if shapes_job else {}
@@ -270,6 +350,8 @@ def scan_folder(spark: SparkSession, root: str, only: DataFrame | None = None,
         if header is None:
             state.status, state.row_count, state.columns, state.null_cells = "empty", 0, [], 0
         else:
+            if not {"sep", "delimiter", "quote", "header"} & set(csv_options or ()):
+                state.columns = next(csv.reader([header]))
             groups[header].append(state)
     tasks += [("csv", members, None, csv_options) for members in groups.values()]
 
@@ -281,7 +363,10 @@ def scan_folder(spark: SparkSession, root: str, only: DataFrame | None = None,
         elif shape["objects"] < shape["lines"]:
             state.status, state.error = "failed", "not one JSON object per line"
         else:
-            groups[json.dumps(shape["keys"])].append(state)
+            state.columns = shape["keys"]
+            # A decimal's digits differ from file to file, but all are read as doubles.
+            types = re.sub(r"DECIMAL\(\d+,\d+\)", "DOUBLE", shape["types"] or "")
+            groups[json.dumps([shape["keys"], types])].append(state)
     tasks += [("json", members, None, json_options) for members in groups.values()]
 
     groups = defaultdict(list)

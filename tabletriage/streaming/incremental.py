@@ -16,28 +16,20 @@ and would never pick up a file that lands again at the same path.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletriage.operators.categorize import CategoryRule
+from tabletriage.operators.insights import MetricRule
 from tabletriage.plans.folder import FILES_SCHEMA, FolderRun, publish_reports
-from tabletriage.plans.stores import commit, read_current
+from tabletriage.plans.stores import read_current, replace_rows
 from tabletriage.sources.landing import discover_files
 
 SOURCE_FILE = "source_file"
 
 
-def _replace(spark: SparkSession, store: str, fresh: list[DataFrame], handled: DataFrame) -> DataFrame:
-    """Stored rows of files not handled now, plus the fresh rows; committed as the next version."""
-    current = read_current(spark, store)
-    if current is None:
-        return commit(spark, store, fresh)
-    kept = current.join(handled, SOURCE_FILE, "left_anti")
-    return commit(spark, store, [kept.select(*fresh[0].columns)] + fresh)
-
-
 def pending_files(spark: SparkSession, input_root: str, state_root: str) -> DataFrame:
     """Files under ``input_root`` that are new or changed since they were last handled."""
     listed = discover_files(spark, input_root).select(SOURCE_FILE, "size_bytes", "modified_at")
@@ -50,7 +42,8 @@ def pending_files(spark: SparkSession, input_root: str, state_root: str) -> Data
 
 def process_new_files(spark: SparkSession, input_root: str, output_root: str, reports_root: str, state_root: str,
                       rules: Iterable[CategoryRule] | None = None, mode: str = "cascade",
-                      at: dt.datetime | None = None, fmt: str = "csv") -> DataFrame:
+                      at: dt.datetime | None = None, fmt: str = "csv",
+                      metric_rules: Sequence[MetricRule] = ()) -> DataFrame:
     """Run the folder pipeline on new and changed files only; returns the current files table.
 
     ``state_root`` holds the stored ``files``, ``insights`` and ``alerts``
@@ -64,13 +57,14 @@ def process_new_files(spark: SparkSession, input_root: str, output_root: str, re
     if todo_rows:
         handled = spark.createDataFrame([(r[SOURCE_FILE], r["size_bytes"], r["modified_at"]) for r in todo_rows],
                                         "source_file string, size_bytes bigint, modified_at timestamp")
-        run = FolderRun(spark, input_root, rules=rules, mode=mode, at=at, only=handled)
+        run = FolderRun(spark, input_root, rules=rules, mode=mode, at=at, only=handled,
+                        metric_rules=metric_rules)
         try:
             run.write_output(output_root, fmt)
-            _replace(spark, f"{state_root}/insights", run.insight_parts() or [run.insights()], handled)
-            _replace(spark, f"{state_root}/alerts", run.alert_parts() or [run.alerts()], handled)
+            replace_rows(spark, f"{state_root}/insights", run.insight_parts() or [run.insights()], handled, SOURCE_FILE)
+            replace_rows(spark, f"{state_root}/alerts", run.alert_parts() or [run.alerts()], handled, SOURCE_FILE)
             files = run.files().join(handled, SOURCE_FILE, "left")
-            _replace(spark, f"{state_root}/files", [files], handled)
+            replace_rows(spark, f"{state_root}/files", [files], handled, SOURCE_FILE)
         finally:
             run.close()
     files = read_current(spark, f"{state_root}/files")

@@ -13,7 +13,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tabletriage.plans.folder import FolderRun, process_folder, read_written
+from tabletriage.operators.insights import MetricRule
+from tabletriage.plans.folder import FolderRun, process_folder, read_written, stored_results
 from tabletriage.sources.landing import discover_files
 from tabletriage.sources.readers import scan_folder
 
@@ -235,3 +236,49 @@ def test_long_numbers_and_doubled_quotes_do_not_stop_a_run(spark, scratch):
     files = process_folder(spark, folder, os.path.join(scratch, "out"), os.path.join(scratch, "reports")).collect()
     assert [(r.source_file, r.status, r.row_count, r.columns) for r in files] == [
         ("invoice.csv", "processed", 2, ["item", "amount"])]
+
+
+def test_a_neighbour_does_not_change_a_files_types(spark, scratch):
+    root = os.path.join(scratch, "landing")
+    _put(root, "a/invoice.csv", b"invoice_no,amount\nA1,-5\n")
+    _put(root, "b/invoice.csv", b"invoice_no,amount\nB1,n/a\n")
+    _put(root, "a/invoice.json", b'{"invoice_no": "A1", "amount": -5}\n')
+    _put(root, "b/invoice.json", b'{"invoice_no": "B1", "amount": "n/a"}\n')
+    alerts = FolderRun(spark, root, persist=False).alerts().collect()
+    assert sorted(r["source_file"] for r in alerts if r["column_name"] == "amount") == ["a/invoice.csv", "a/invoice.json"]
+
+
+def test_columns_are_reported_as_the_files_name_them(spark, scratch):
+    root = os.path.join(scratch, "landing")
+    _put(root, "twice.csv", b"a,a,\n1,2,3\n")
+    _put(root, "own.csv", b"source_file,v\nx,1\n")
+    _put(root, "hollow.json", b'{"a": {}, "b": 1}\n')
+    _put(root, "pair.json", b'{"a": 1} {"b": 2}\n')
+    _put(root, "list.json", b'{"a": 1},{"b": 2}\n')
+    states = scan_folder(spark, root, persist=False).states
+    got = {name: (s.status, s.row_count, s.columns, s.null_cells) for name, s in states.items()}
+    assert got == {
+        "twice.csv": ("processed", 1, ["a", "a", ""], 0),
+        "own.csv": ("processed", 1, ["source_file", "v"], 0),
+        "hollow.json": ("processed", 1, ["a", "b"], 0),
+        "pair.json": ("failed", None, None, None),
+        "list.json": ("failed", None, None, None),
+    }
+
+
+def test_json_documents_over_many_lines_are_read_on_request(spark, mixed_folder):
+    scan = scan_folder(spark, mixed_folder, readers=("json",), persist=False, json_options={"multiLine": "true"})
+    state = scan.states["pretty.json"]
+    assert (state.status, state.row_count, state.columns) == ("processed", 1, ["a"])
+
+
+def test_slices_add_up_and_metric_rules_show_in_the_insights(spark, mixed_folder, scratch):
+    rule = MetricRule(7, "Largest amount", ("amount",), "max", "financial")
+    reports = os.path.join(scratch, "rep")
+    for name in ("2024/invoices.csv", "swapped.csv", "2024/invoices.csv"):
+        only = spark.createDataFrame([(name,)], "source_file string")
+        files = process_folder(spark, mixed_folder, os.path.join(scratch, "out"), reports, only=only, metric_rules=[rule])
+    assert sorted(r["source_file"] for r in files.collect()) == ["2024/invoices.csv", "swapped.csv"]
+    insights = stored_results(spark, reports)[1].filter("metric = 'Largest amount'")
+    assert sorted((r["source_file"], r["number"]) for r in insights.collect()) == [
+        ("2024/invoices.csv", 10.5), ("swapped.csv", 1.0)]
