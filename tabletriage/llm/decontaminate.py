@@ -6,6 +6,9 @@ windows; that is one hash join. Its slots are checked next: wherever the item re
 value, the document has to repeat one as well, so that only a re-parameterised question
 passes, not a text that happens to have numbers in the same places.
 
+Templates depend on capitals, so the lower-cased words are compared as well: a document that
+holds four fifths of an item's word windows has copied it, however it is written.
+
 All steps are DataFrame operations, and texts are never shuffled.
 """
 
@@ -46,42 +49,50 @@ def _let(value: Column, result: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), result), 1)
 
 
-def _window_hashes(template: Column, size: int) -> Column:
-    return _let(template, lambda shown: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(shown) - (size - 1), F.lit(1))),
-        lambda at: F.when(F.size(shown) >= size, F.xxhash64(F.slice(shown, at, size)))))
+def _window_hashes(words: Column, size: int) -> Column:
+    """For each window of ``words``, the hashes of its template and of its lower-cased words."""
+    both = F.struct(F.transform(words, _template).alias("template"), F.transform(words, F.lower).alias("exact"))
+    return _let(both, lambda shown: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(shown["exact"]) - (size - 1), F.lit(1))),
+        lambda at: F.when(F.size(shown["exact"]) >= size, F.struct(*[
+            F.xxhash64(F.slice(shown[kind], at, size)).alias(kind) for kind in ("template", "exact")]))))
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     """(doc_id, item_id, similarity, slot_agreement) of every benchmark item that a document holds.
 
     Reads ``doc_id`` and ``text`` of ``docs``, ``item_id`` and ``text`` of ``benchmark``.
-    ``similarity`` is the share of the item's windows that the document holds. For
-    ``slot_agreement``, each value in the item's slots (numbers, names, units) is set
-    against those in the document's: 1.0 if each always has the same one. Windows need two
-    plain words to count; items without any, shorter ones than a window, and null texts
-    match nothing. Rows without a doc_id aren't reported; rows that repeat one are one
+    ``similarity`` is the share of the item's windows that the document holds, as templates
+    or word for word (case ignored). For ``slot_agreement``, each value in the item's slots
+    (numbers, names, units) is set against those in the document's: 1.0 if each always has
+    the same one, as in a copy word for word. Template windows need two plain words to count;
+    items shorter than a window and null texts match nothing. Rows without a doc_id aren't reported; rows that repeat one are one
     document. Items with the same text are all reported. Empty tables give an empty result.
     """
     words = _words(F.col("text"))
     items = stored(benchmark.where("item_id is not null").select(
         "item_id", words.alias("words"), F.transform(words, _template).alias("template")), "benchmark_items")
     plain = F.size(F.filter(F.slice("template", F.col("item_at") + 1, size), lambda word: ~word.startswith("#")))
-    windows = items.select("item_id", "template", F.posexplode(
-        _window_hashes(F.col("template"), size)).alias("item_at", "hash")).where("hash is not null").where(plain >= 2)
-    windows = stored(windows.select("item_id", "item_at", "hash"), "benchmark_windows")
-    sizes = windows.groupBy("item_id").agg(F.count("*").alias("n_windows"))
-
+    windows = items.select("item_id", "template", F.posexplode(_window_hashes(F.col("words"), size)).alias(
+        "item_at", "hashes")).where("hashes is not null").withColumn("plain", plain)
+    windows = stored(windows.select("item_id", "item_at", F.explode(F.array(
+        F.struct(F.lit(True).alias("exact"), F.col("hashes.exact").alias("hash")),
+        F.when(F.col("plain") >= 2, F.struct(F.lit(False).alias("exact"), F.col("hashes.template").alias("hash"))),
+    )).alias("window")).where("window is not null").select("item_id", "item_at", "window.*"), "benchmark_windows")
+    sizes = windows.groupBy("item_id", "exact").agg(F.count("*").alias("n_windows"))
+
+    # A window without placeholders has the same hash both ways, and is looked up once.
     held = docs.where("doc_id is not null").select(
-        "doc_id", F.posexplode(_window_hashes(F.transform(words, _template), size)).alias("doc_at", "hash"))
+        "doc_id", F.posexplode(_window_hashes(words, size)).alias("doc_at", "hashes")).select(
+        "doc_id", "doc_at", F.explode(F.array_distinct(F.array("hashes.template", "hashes.exact"))).alias("hash"))
     small = windows.count() <= BROADCAST_WINDOWS
     matches = held.join(F.broadcast(windows) if small else windows, "hash").groupBy(
-        "doc_id", "item_id", "item_at").agg(F.min("doc_at").alias("doc_at"))
-    suspects = matches.groupBy("doc_id", "item_id").agg(
+        "doc_id", "item_id", "exact", "item_at").agg(F.min("doc_at").alias("doc_at"))
+    suspects = matches.groupBy("doc_id", "item_id", "exact").agg(
         F.count("*").alias("found"), F.collect_list(F.struct("item_at", "doc_at")).alias("places")).join(
-        sizes, "item_id").withColumn("similarity", F.col("found") / F.col("n_windows")).where(
+        sizes, ["item_id", "exact"]).withColumn("similarity", F.col("found") / F.col("n_windows")).where(
         F.col("similarity") >= SIMILARITY)
-    suspects = stored(suspects.select("doc_id", "item_id", "similarity", "places"), "benchmark_suspects")
+    suspects = stored(suspects.select("doc_id", "item_id", "exact", "similarity", "places"), "benchmark_suspects")
 
     def slots(place: Column, held_words: Column) -> Column:
         """The item's and the document's value for each slot of a window."""
@@ -95,7 +106,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> D
     pairs = texts.join(items.withColumnRenamed("words", "item_words"), "item_id").withColumn("slots", _let(
         words, lambda held_words: F.array_distinct(F.flatten(F.transform(
             "places", lambda place: slots(place, held_words))))))
-    agreement = F.when(F.size("slots") == 0, 1.0).otherwise(
+    agreement = F.when(F.col("exact") | (F.size("slots") == 0), 1.0).otherwise(
         F.size(F.array_distinct("slots.item")) / F.size("slots"))
     return pairs.groupBy("doc_id", "item_id").agg(
         F.max("similarity").alias("similarity"), F.max(agreement).alias("slot_agreement")).where(

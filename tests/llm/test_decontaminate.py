@@ -31,3 +31,11 @@ def test_leaks(spark):
     assert sorted(str(r.doc_id) for r in clean.collect()) == ["3", "4", "5", "6", "7", "None"]
     assert leaked_items(docs.limit(0), items).collect() == []
     assert leaked_items(docs, items.limit(0)).collect() == []
+
+
+def test_copies_in_other_case(spark):
+    names = "Anna Berg, Carl Dorn, Emma Falk and Georg Hahn met Ida Jung in Kiel."  # made up
+    docs = spark.createDataFrame([(1, "SEE BELOW. " + TRAIN.upper()), (2, "so " + names.lower()), (3, TANK.upper()[:50])],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(10, TRAIN), (11, TANK), (12, names)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in leaked_items(docs, items).collect()} == {(1, 10), (2, 12)}
