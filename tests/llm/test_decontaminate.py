@@ -39,3 +39,17 @@ def test_copies_in_other_case(spark):
                                  "doc_id long, text string")
     items = spark.createDataFrame([(10, TRAIN), (11, TANK), (12, names)], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in leaked_items(docs, items).collect()} == {(1, 10), (2, 12)}
+
+
+def test_look_alikes_before_a_copy(spark):
+    alike = "One tank by the river holds 90 gallons. The old tank by the river holds 7 kg of sand. "  # made up
+    other = TANK.replace("12", "15").replace("3", "5")
+    longer = TRAIN + " " + TANK
+    docs = spark.createDataFrame([
+        (1, alike + other), (2, alike * 40 + "\n" + other + alike), (3, alike * 3),
+        (4, longer.replace("40", "55").replace("a second", "then a second").replace("old tank", "big old tank")),
+        (5, TRAIN.replace("40", "55") + " and so on" * 50 + " " + TANK.replace("12", "15"))], "doc_id long, text string")
+    items = spark.createDataFrame([(11, TANK), (12, longer)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in leaked_items(docs, items).collect()}
+    assert {(1, 11), (2, 11), (4, 12), (5, 12)} <= found
+    assert not {doc for doc, _ in found} & {3}
