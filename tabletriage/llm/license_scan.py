@@ -4,7 +4,8 @@ The classifier is a logistic regression for each licence family over the words a
 pairs of a paragraph. Its weights are few and sparse, so scoring is a join of the corpus's
 n-grams with a small table. A further class holds notices of unknown licences, and a
 threshold calibrated on paragraphs that each model didn't see sends doubtful ones there.
-A family is reported only where one of its templates confirms it.
+A family is reported only where one of its templates confirms it. Notices may be wrapped, so
+runs of neighbouring lines are scored like single ones.
 
 Scoring uses DataFrame functions only; training is plain Python over some dozens of notices.
 """
@@ -15,7 +16,7 @@ import math
 import re
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabletriage.llm.license_notices import NOTICES, ORDINARY, UNKNOWN
@@ -24,6 +25,8 @@ from tabletriage.llm.storage import stored
 #: Share of a template's n-grams that a paragraph must hold to confirm the family, and to be a notice at all.
 CONFIRMED, ALIKE = 0.6, 0.3
 OTHER = "unknown"
+#: Most lines over which a notice may be wrapped.
+WRAPPED = 5
 #: Words too common to tell anything, alone or beside each other.
 COMMON = set("a all an and any are as at be by for free from has have he her his i in into is it its may more new no not of on "
              "one or other our out she so text that the their they this to under use used was were with work you".split())
@@ -78,12 +81,59 @@ def _column_grams(paragraph: Column) -> Column:
     return F.array_distinct(F.concat(words, pairs))
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, number, line, before, above, below) of every line.
+
+    ``before`` is the last word of the line above; ``above`` and ``below`` say how many lines
+    without a blank one adjoin, as far as a notice may reach.
+    """
+    numbered = docs.select("doc_id", F.split("text", "\n").alias("lines")).select(
+        "doc_id", "lines", F.posexplode("lines").alias("number", "line"))
+
+    def filled(step: int) -> Column:
+        found = F.lit(WRAPPED - 1)
+        for k in range(WRAPPED - 1, 0, -1):
+            at = F.col("number") + step * k
+            line = F.when(at >= 0, F.get("lines", at))
+            found = F.when(F.coalesce(F.trim(F.translate(line, "\r\t", "  ")), F.lit("")) == "", k - 1).otherwise(found)
+        return found
+
+    above = F.when(F.col("number") > 0, F.get("lines", F.col("number") - 1))
+    return numbered.select("doc_id", "number", "line", F.regexp_extract(
+        F.lower(F.right(above, F.lit(40))), "([a-z0-9]+)[^a-z0-9]*$", 1).alias("before"),
+        filled(-1).alias("above"), filled(1).alias("below"))
+
+
+def _runs(held: DataFrame) -> DataFrame:
+    """``held`` for every run of lines, from ``paragraph`` to ``last``, with each n-gram once in a run."""
+    earlier = F.lag("number").over(Window.partitionBy("doc_id", "gram").orderBy("number"))
+    first = F.greatest(F.col("number") - F.col("above"), F.col("earlier") + 1)
+    latest = F.col("number") - F.col("across")
+    return held.withColumn("earlier", earlier).where(first <= latest).withColumn(
+        "paragraph", F.explode(F.sequence(first, latest))).withColumn("last", F.explode(F.sequence(
+            F.col("number"), F.least(F.col("number") + F.col("below"), F.col("paragraph") + (WRAPPED - 1)))))
+
+
+def _without_overlaps(notices: DataFrame) -> DataFrame:
+    """Of notices that share a line, the best of each family; unknown ones only where no family is confirmed."""
+    known = F.col("family") != OTHER
+    length = F.col("last") - F.col("paragraph") + 1
+    rank = F.struct(F.when(known, F.col("similarity")), -length, F.col("best.logit"), -F.col("paragraph"))
+    line = Window.partitionBy("doc_id", "line")
+    wins = (rank == F.max(rank).over(Window.partitionBy("doc_id", "line", "family"))) & (
+        known | ~F.max(known).over(line))
+    return notices.withColumn("line", F.explode(F.sequence("paragraph", "last"))).withColumn("wins", wins).groupBy(
+        "doc_id", "paragraph", "last").agg(F.every("wins").alias("wins"), *[
+            F.first(name).alias(name) for name in ("family", "best", "similarity")]).where("wins")
+
+
 def find_licenses(docs: DataFrame) -> DataFrame:
     """(doc_id, license, notices) of every row of ``docs`` (doc_id, text).
 
-    ``notices`` lists the paragraphs (lines) that hold a licence notice, in order, each with
-    its number, family, probability and similarity to the family's nearest template; the
-    family is ``unknown`` where none is confirmed. ``license`` is the most probable known
+    ``notices`` lists the paragraphs that hold a licence notice, in order, each with the number
+    of its first line, its family, probability and similarity to the family's nearest template;
+    the family is ``unknown`` where none is confirmed. A paragraph is a line, or up to
+    ``WRAPPED`` lines without a blank one where these show a notice that no line shows alone. ``license`` is the most probable known
     family, else ``unknown``, and null without notices. Null and empty texts have none. Rows
     without a doc_id have none either; rows that repeat a doc_id have the same. An empty
     table gives an empty result, and further columns aren't read.
@@ -94,30 +144,37 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     known = sorted({gram for model in weights.values() for gram in model} - {""})
     table = spark.createDataFrame([(gram, [weights[name].get(gram, 0.0) for name in families]) for gram in known],
                                   "gram string, weights array<double>")
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
+    lines = _lines(docs.where("doc_id is not null"))
     # Every n-gram of the table holds a telling word, so lines without any can't be notices. The tables that are
     # sent to the executors have as many rows as the library's notices have n-grams.
     telling = table.where(~F.col("gram").contains(" ")).select(F.col("gram").alias("word"))
-    likely = lines.withColumn("word", F.explode(F.split(F.lower("line"), SEPARATOR))).join(
-        F.broadcast(telling), "word", "left_semi").groupBy("doc_id", "paragraph").agg(F.first("line").alias("line"))
-    held = likely.select("doc_id", "paragraph", F.explode(_column_grams(F.col("line"))).alias("gram")).join(
-        F.broadcast(table), "gram")
-    logits = held.groupBy("doc_id", "paragraph").agg(
-        F.array_distinct(F.collect_list("gram")).alias("grams"),
+    likely = lines.withColumn("word", F.explode(F.split(F.lower(F.concat_ws(" ", "before", "line")), SEPARATOR))).join(
+        F.broadcast(telling), "word", "left_semi").groupBy("doc_id", "number").agg(
+        *[F.first(name).alias(name) for name in ("line", "before", "above", "below")])
+    own = _column_grams(F.col("line"))
+    across = F.array_except(F.slice(_column_grams(F.concat_ws(" ", "before", F.regexp_extract(
+        F.lower("line"), "[a-z0-9]+", 0))), 3, 1), own)
+    held = likely.select("doc_id", "number", "above", "below", F.explode(F.concat(
+        F.transform(own, lambda gram: F.struct(gram.alias("gram"), F.lit(0).alias("across"))),
+        F.transform(across, lambda gram: F.struct(gram.alias("gram"), F.lit(1).alias("across"))))).alias("held")).select(
+        "doc_id", "number", "above", "below", "held.*").join(F.broadcast(table), "gram")
+    logits = _runs(held).groupBy("doc_id", "paragraph", "last").agg(
+        F.min("number").alias("from"), F.max("number").alias("to"), F.collect_list("gram").alias("grams"),
         *[F.sum(F.col("weights")[k]).alias(f"logit_{k}") for k in range(len(families))])
     scores = F.array(*[F.struct((F.col(f"logit_{k}") + weights[name][""]).alias("logit"), F.lit(name).alias("family"))
                        for k, name in enumerate(families)])
-    best = logits.select("doc_id", "paragraph", "grams", F.array_max(scores).alias("best")).where(
-        F.col("best.logit") >= least)
+    # Runs that begin or end with a line that adds nothing are left to the shorter ones.
+    best = logits.where("from = paragraph and to = last").select(
+        "doc_id", "paragraph", "last", "grams", F.array_max(scores).alias("best")).where(F.col("best.logit") >= least)
     templates = F.create_map(*[part for name, texts in NOTICES.items() for part in (
         F.lit(name), F.array(*[F.array(*map(F.lit, grams(text))) for text in texts]))])
     similarity = F.coalesce(F.array_max(F.transform(F.try_element_at(templates, F.col("best.family")), lambda template: F.size(
         F.array_intersect("grams", template)) / F.size(template))), F.lit(0.0))
     alike = best.withColumn("similarity", similarity).where(
         (F.col("best.family") == OTHER) | (F.col("similarity") >= ALIKE))
-    notice = alike.select("doc_id", F.struct(
-        "paragraph", F.when(F.col("similarity") >= CONFIRMED, F.col("best.family")).otherwise(OTHER).alias("family"),
-        (1 / (1 + F.exp(-F.col("best.logit")))).alias("probability"), "similarity").alias("notice"))
+    confirmed = alike.withColumn("family", F.when(F.col("similarity") >= CONFIRMED, F.col("best.family")).otherwise(OTHER))
+    notice = _without_overlaps(confirmed).select("doc_id", F.struct(
+        "paragraph", "family", (1 / (1 + F.exp(-F.col("best.logit")))).alias("probability"), "similarity").alias("notice"))
     by_document = stored(notice.groupBy("doc_id").agg(
         F.sort_array(F.collect_list("notice")).alias("notices"),
         F.coalesce(F.max_by("notice.family", F.when(F.col("notice.family") != OTHER, F.struct(

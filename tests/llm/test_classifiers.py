@@ -84,3 +84,19 @@ def test_licenses(spark):
         1: "MIT", 2: "CC-BY-NC", 3: "GPL", 4: None, 5: None, 6: None, 7: "unknown", 8: "MPL-2.0", None: None}
     assert [n.paragraph for n in got[1].notices] == [1]
     assert license_scan.find_licenses(docs.limit(0)).collect() == []
+
+
+def test_wrapped_licenses(spark):
+    share = "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License."
+    texts = {1: share, 2: "Some text here.\n" + share.replace("ShareAlike", "NonCommercial") + "\nMore text here.",
+             3: share.replace("\n", "\n\n"), 4: "Released under the MIT License.\nReleased under the GPL v3",
+             5: "Redistribution and use in source\r\nand binary forms, with or without\r\nmodification, are permitted\r\n"
+                "provided that the following\r\nconditions are met",
+             6: "Code is released under the MIT\nLicense. " + share}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    got = {r.doc_id: [(n.paragraph, n.family) for n in r.notices or []] for r in license_scan.find_licenses(docs).collect()}
+    assert got[1] == [(0, "CC-BY-SA")] and got[2] == [(1, "CC-BY-NC")]
+    assert "CC-BY-SA" not in dict(got[3]).values()
+    assert got[4] == [(0, "MIT"), (1, "GPL")]
+    assert got[5] == [(0, "BSD")]
+    assert {family for _, family in got[6]} == {"MIT", "CC-BY-SA"}
