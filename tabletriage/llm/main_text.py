@@ -29,12 +29,16 @@ ATTRIBUTE = re.compile(r"""(class|id|role|data-main)\s*=\s*("[^"]*"|'[^']*'|[^\s
 HINT = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements whose text isn't shown on the page, or is never prose.
-UNSEEN = set("script style noscript template iframe svg math canvas object head title textarea select button audio video".split())
+UNSEEN = set("script style noscript template iframe svg canvas object head title textarea select button audio video "
+             "annotation annotation-xml".split())
 #: Elements whose text holds no markup.
 PLAIN = set("script style textarea title iframe noscript template".split())
 #: Elements within a line; they belong to the block around them.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp "
              "small span strike strong sub sup time tt u var wbr img input".split())
+#: Elements of formulas, which stand within a line too.
+INLINE |= set("math semantics maction menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom "
+              "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: For a new element, the open ones that it ends, and those beyond which it ends none.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -114,7 +118,7 @@ def parse(source: str) -> Page:
         if tag in PLAIN:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.IGNORECASE).search(source, at)
             at = end.end() if end else len(source)
-        elif not attributes.endswith("/") or tag not in ("svg", "math"):
+        elif not attributes.endswith("/") or tag != "svg":
             stack.append(len(page.nodes) - 1)
     add(source[at:])
     return page

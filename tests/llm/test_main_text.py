@@ -52,3 +52,11 @@ def test_text_of_pages(spark, model):
     assert [got[i].text for i in (1, 2, 3, 4, 5)] == [text, text, "", "", ""]
     assert got[7].text == "deep" and got[8].n_chars == 5 * 200_000 - 1
     assert got[1].n_chars == len(text)
+
+
+def test_formulas_stay_in_their_sentence(model):
+    prose = "The old bridge carries more weight than the new one, as the engineers found last spring. " * 3
+    formula = ("<math><semantics><mrow><mi>F</mi><mo>=</mo><mi>m</mi><mi>a</mi></mrow>"
+               "<annotation encoding='x'>F = ma</annotation></semantics></math>")
+    text = model.extract(f"<body><article><p>{prose}Here {formula} holds, they said.</p></article></body>")
+    assert text == f"{prose}Here F=ma holds, they said."
