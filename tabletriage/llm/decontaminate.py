@@ -94,8 +94,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> D
     held = docs.where("doc_id is not null").select(
         "doc_id", F.explode(_window_hashes(words, size)).alias("hashes")).select(
         "doc_id", F.explode(F.array_distinct(F.array("hashes.template", "hashes.exact"))).alias("hash"))
-    found = look_up(held, windows.select("hash", "item_id", "exact", "item_at")).select(
-        "doc_id", "item_id", "exact", "item_at").distinct().groupBy("doc_id", "item_id", "exact").agg(
+    found = look_up(held, windows.select("hash", "item_id", "exact", "item_at")).groupBy(
+        "doc_id", "item_id", "exact", "item_at").agg(F.lit(1)).groupBy("doc_id", "item_id", "exact").agg(
         F.count("*").alias("found"))
     suspects = stored(found.join(sizes, ["item_id", "exact"]).withColumn(
         "similarity", F.col("found") / F.col("n_windows")).where(F.col("similarity") >= SIMILARITY).groupBy(
