@@ -19,31 +19,43 @@ from pyspark.sql import functions as F
 
 from tabletriage.llm.storage import Scratch, write_table
 
-#: Children of a node, and the length of a digest in hexadecimal digits.
-FAN_OUT, DIGITS = 8, 64
+#: Children of a node, and bytes of a digest.
+FAN_OUT, BYTES = 8, 32
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
-#: Climbs from the rows of ``starts`` to the root. ``turn`` is a node's place among its siblings.
+#: Climbs from the rows of ``starts`` to the root. Each step folds the digest so far with the siblings found
+#: there and appends a row with these. ``turn`` is a node's place among its siblings.
 CLIMB_SQL = f"""
-    WITH RECURSIVE climb (doc_id, tree, leaf, level, place, turn, folded, siblings) AS (
-        SELECT doc_id, tree, leaf, parent_level, parent_place, turn, claimed, '' FROM {{starts}}
+    WITH RECURSIVE climb (row, step, level, place, turn, folded, siblings, doc_id, tree, leaf) AS (
+        SELECT row, 0, parent_level, parent_place, turn, claimed, X'', doc_id, tree, leaf FROM {{starts}}
         UNION ALL
-        SELECT doc_id, tree, leaf, parent_level, parent_place, nodes.turn,
-               sha2(concat(left(children, climb.turn * {DIGITS}), folded,
-                           substr(children, climb.turn * {DIGITS} + {DIGITS} + 1)), 256),
-               concat(siblings, left(children, climb.turn * {DIGITS}),
-                      substr(children, climb.turn * {DIGITS} + {DIGITS} + 1))
+        SELECT row, step + 1, parent_level, parent_place, nodes.turn,
+               unhex(sha2(lower(hex(concat(left(children, climb.turn * {BYTES}), folded,
+                                           substr(children, climb.turn * {BYTES} + {BYTES} + 1)))), 256)),
+               concat(left(children, climb.turn * {BYTES}), substr(children, climb.turn * {BYTES} + {BYTES} + 1)),
+               NULL, NULL, NULL
         FROM climb JOIN {{nodes}} AS nodes ON climb.level = nodes.level AND climb.place = nodes.place)
-    SELECT doc_id, tree, leaf, folded AS folded_root, sha2(siblings, 256) AS proof_sha256
-    FROM (SELECT * FROM climb LIMIT ALL) WHERE level IS NULL
+    SELECT max(doc_id) AS doc_id, max(tree) AS tree, max(leaf) AS leaf, max_by(folded, step) AS folded_root,
+           sha2(array_join(transform(array_sort(collect_list(struct(step, siblings))), s -> lower(hex(s.siblings))), ''), 256)
+               AS proof_sha256
+    FROM (SELECT * FROM climb LIMIT ALL) GROUP BY row
 """
 
 
+def digest_of(value: Column) -> Column:
+    """SHA-256 as 32 bytes."""
+    return F.unhex(F.sha2(value, 256))
+
+
+def _as_text(digest: str) -> Column:
+    return F.lower(F.hex(digest)).alias(digest)
+
+
 def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
     """SHA-256 over all fields, each written as its length in bytes and its value, or as ``-`` if null."""
     texts = [F.col(name).cast("string") for name in fields]
-    return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
-                             for text in texts]), 256)
+    return digest_of(F.concat(*[F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+                                for text in texts]))
 
 
 def _placed(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> DataFrame:
@@ -74,17 +86,17 @@ def _grow(nodes: DataFrame, level: int, largest: int, scratch: Scratch) -> tuple
             F.when(more, up).alias("parent_place"), F.when(more, (turn % FAN_OUT).cast("int")).alias("turn")))
         if largest <= 1:
             return levels, level
-        children = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("turn", "digest"))), lambda c: c.digest), "")
+        children = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("turn", "digest"))), lambda c: F.hex(c.digest)), "")
         nodes = scratch.keep(levels[-1].where(more).groupBy("tree", "parent_place", "size").agg(
             children.alias("children")).select(
             "tree", F.col("parent_place").alias("place"), F.ceil(F.col("size") / FAN_OUT).alias("size"),
-            F.sha2("children", 256).alias("digest"), "children"))
+            digest_of(F.lower("children")).alias("digest"), F.unhex("children").alias("children")))
         level, span, largest = level + 1, span * FAN_OUT, -(-largest // FAN_OUT)
 
 
 def _numbered_copies(leaves: DataFrame, digest: str) -> DataFrame:
     """``leaves`` with a ``key``, the doc_id or else the digest, and a number for each row that shares it."""
-    keyed = leaves.withColumn("key", F.coalesce(F.col("doc_id").cast("string"), digest))
+    keyed = leaves.withColumn("key", F.coalesce(F.col("doc_id").cast("string"), F.hex(digest)))
     return keyed.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(digest)))
 
 
@@ -125,7 +137,7 @@ def write_manifest(docs: DataFrame, path: str) -> None:
     columns = ["level", "place", "children", "parent_level", "parent_place", "turn"]
     nodes = [linked(rows).select(columns) for rows in levels] + [rows.select(columns) for rows in tops]
     empty = docs.sparkSession.createDataFrame(
-        [], "level int, place long, children string, parent_level int, parent_place long, turn int")
+        [], "level int, place long, children binary, parent_level int, parent_place long, turn int")
     for rows in nodes:
         empty = empty.unionAll(rows)
     write_table(empty, f"{path}/nodes")
@@ -150,11 +162,11 @@ def check_documents(docs: DataFrame, path: str) -> DataFrame:
     claims = _numbered_copies(docs.select("doc_id", leaf_digest().alias("claimed")), "claimed").select(
         "key", "copy", F.col("doc_id").alias("claimed_id"), "claimed")
     scratch = Scratch(spark, "manifest_check")
-    met = scratch.keep(leaves.join(claims, ["key", "copy"], "full"))
+    met = scratch.keep(leaves.join(claims, ["key", "copy"], "full").withColumn("row", F.monotonically_increasing_id()))
     climbed = spark.sql(CLIMB_SQL, starts=met.where("leaf is not null and claimed is not null"), nodes=nodes)
     alone = met.where("leaf is null or claimed is null").select(
         F.coalesce("doc_id", "claimed_id").alias("doc_id"), "tree", "leaf",
-        F.lit(None).cast("string").alias("folded_root"), F.lit(None).cast("string").alias("proof_sha256"))
+        F.lit(None).cast("binary").alias("folded_root"), F.lit(None).cast("string").alias("proof_sha256"))
+    verified = F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified")
     return climbed.unionByName(alone).join(trees, "tree", "left").select(
-        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root",
-        F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified"))
+        "doc_id", *map(_as_text, ("leaf", "subroot", "root")), "proof_sha256", _as_text("folded_root"), verified)
