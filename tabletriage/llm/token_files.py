@@ -11,13 +11,15 @@ Ids are stored in a byte-aligned variable-length code:
 
 Tokenising splits texts at ASCII white space and remembers the ids of words it has seen. That
 suits tokenizers that drop white space, as they read each word by itself; a corpus repeats
-most of its words.
+most of its words. ASCII capitals and marks at the ends of words would multiply the words to
+remember, so texts are lower-cased and such marks parted first, as these tokenizers do anyway.
 """
 
 from __future__ import annotations
 
-import itertools
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -33,8 +35,12 @@ from tabletriage.session import work_dir
 #: Appended to each document.
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
-#: Words whose ids a Python worker remembers; beyond that it starts afresh.
-REMEMBERED = 1_500_000
+#: Words after which a Python worker forgets those that it hasn't met among the last as many. Two such sets take
+#: some 100 MB.
+REMEMBERED = 400_000
+#: Marks between a letter and white space. Special tokens end in others.
+MARKS = rb"""[-.,;:!?'"()\[\]{}%&$*#+]"""
+LAST_MARKS = re.compile(MARKS + rb"(?:(?<=[a-z]" + MARKS + rb")|(?<=\xc3[\xa0-\xb6\xb8-\xbf]" + MARKS + rb"))" + MARKS + rb"*(?=\s|\Z)")
 
 #: For each control byte, the lengths of its four numbers.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -64,9 +70,10 @@ class WordTokenizer:
     current: WordTokenizer | None = None
 
     def __init__(self, path: str):
-        self.path, self.seen = path, {}
+        self.path, self.seen, self.older = path, {}, {}
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = self.kind_for(self.tokenizer.get_vocab_size())
+        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     @staticmethod
     def kind_for(size: int) -> str:
@@ -81,17 +88,31 @@ class WordTokenizer:
             cls.current = cls(path)
         return cls.current
 
+    def _words(self, text: str | None) -> list[bytes]:
+        octets = (text or "").encode()
+        lower = octets.lower()
+        if any(token in lower for token in self.special):  # these are told by their case
+            return octets.split()
+        return LAST_MARKS.sub(rb" \g<0>", lower).split()
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        split = [(text or "").encode().split() for text in texts]
+        split = list(map(self._words, texts))
         if len(self.seen) > REMEMBERED:
-            self.seen.clear()
-        new = list(set(itertools.chain.from_iterable(split)).difference(self.seen))
+            self.seen, self.older = {}, self.seen
+        found = [list(map(self.seen.get, words)) for words in split]
+        new = {word for words, ids in zip(split, found, strict=True) if None in ids
+               for word, known in zip(words, ids, strict=True) if known is None}
+        self.seen.update((word, self.older[word]) for word in new & self.older.keys())
+        new, code = list(new.difference(self.seen)), np.dtype(self.kind).char
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
             encoded = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            for word, found in zip(part, encoded, strict=True):
-                self.seen[word] = np.array(found.ids, dtype=self.kind).tobytes()
-        return (b"".join(map(self.seen.__getitem__, words)) for words in split)
+            for word, result in zip(part, encoded, strict=True):
+                self.seen[word] = struct.pack(f"<{len(result)}{code}", *result.ids)
+        for words, ids in zip(split, found, strict=True):
+            if None in ids:
+                ids = [self.seen[word] if known is None else known for word, known in zip(words, ids, strict=True)]
+            yield b"".join(ids)
 
 
 def _tokenize(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
