@@ -25,8 +25,8 @@ from tabletriage.llm.storage import stored
 #: Share of a template's n-grams that a paragraph must hold to confirm the family, and to be a notice at all.
 CONFIRMED, ALIKE = 0.6, 0.3
 OTHER = "unknown"
-#: Most lines over which a notice may be wrapped.
-WRAPPED = 5
+#: Most lines over which a notice may be wrapped: one for each word of the longest.
+WRAPPED = max(len(text.split()) for texts in NOTICES.values() for text in texts)
 #: Words too common to tell anything, alone or beside each other.
 COMMON = set("a all an and any are as at be by for free from has have he her his i in into is it its may more new no not of on "
              "one or other our out she so text that the their they this to under use used was were with work you".split())
@@ -81,27 +81,29 @@ def _column_grams(paragraph: Column) -> Column:
     return F.array_distinct(F.concat(words, pairs))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, number, line, before, above, below) of every line.
+def _lines(docs: DataFrame, telling: list[str]) -> DataFrame:
+    """(doc_id, number, line, before, above, below) of every line that holds one of the ``telling`` words.
 
-    ``before`` is the last word of the line above; ``above`` and ``below`` say how many lines
-    without a blank one adjoin, as far as a notice may reach.
+    ``before`` is the last word of the line above, which may be the telling one; ``above`` and ``below`` say
+    how many lines without a blank one adjoin, as far as a notice may reach.
     """
     numbered = docs.select("doc_id", F.split("text", "\n").alias("lines")).select(
         "doc_id", "lines", F.posexplode("lines").alias("number", "line"))
+    last_word = "([a-z0-9]+)[^a-z0-9]*$"
+    above = F.lower(F.when(F.col("number") > 0, F.get("lines", F.col("number") - 1)))
+    before = F.coalesce(F.nullif(F.regexp_extract(F.right(above, F.lit(40)), last_word, 1), F.lit("")),
+                        F.regexp_extract(above, last_word, 1))
+    likely = numbered.withColumn("before", before).where(F.exists(
+        F.split(F.lower(F.concat_ws(" ", "before", "line")), SEPARATOR), lambda word: word.isin(telling)))
 
-    def filled(step: int) -> Column:
-        found = F.lit(WRAPPED - 1)
-        for k in range(WRAPPED - 1, 0, -1):
-            at = F.col("number") + step * k
-            line = F.when(at >= 0, F.get("lines", at))
-            found = F.when(F.coalesce(F.trim(F.translate(line, "\r\t", "  ")), F.lit("")) == "", k - 1).otherwise(found)
-        return found
+    def filled(lines: Column) -> Column:
+        blank = F.transform(lines, lambda line: F.trim(F.translate(line, "\r\t", "  ")) == "")
+        return F.coalesce(F.nullif(F.array_position(blank, True), F.lit(0)) - 1, F.size(lines)).cast("int")
 
-    above = F.when(F.col("number") > 0, F.get("lines", F.col("number") - 1))
-    return numbered.select("doc_id", "number", "line", F.regexp_extract(
-        F.lower(F.right(above, F.lit(40))), "([a-z0-9]+)[^a-z0-9]*$", 1).alias("before"),
-        filled(-1).alias("above"), filled(1).alias("below"))
+    reach = F.least(F.col("number"), F.lit(WRAPPED - 1))
+    return likely.select(
+        "doc_id", "number", "line", "before", filled(F.reverse(F.slice("lines", F.col("number") - reach + 1, reach))).alias("above"),
+        filled(F.slice("lines", F.col("number") + 2, F.lit(WRAPPED - 1))).alias("below"))
 
 
 def _runs(held: DataFrame) -> DataFrame:
@@ -144,13 +146,9 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     known = sorted({gram for model in weights.values() for gram in model} - {""})
     table = spark.createDataFrame([(gram, [weights[name].get(gram, 0.0) for name in families]) for gram in known],
                                   "gram string, weights array<double>")
-    lines = _lines(docs.where("doc_id is not null"))
-    # Every n-gram of the table holds a telling word, so lines without any can't be notices. The tables that are
-    # sent to the executors have as many rows as the library's notices have n-grams.
-    telling = table.where(~F.col("gram").contains(" ")).select(F.col("gram").alias("word"))
-    likely = lines.withColumn("word", F.explode(F.split(F.lower(F.concat_ws(" ", "before", "line")), SEPARATOR))).join(
-        F.broadcast(telling), "word", "left_semi").groupBy("doc_id", "number").agg(
-        *[F.first(name).alias(name) for name in ("line", "before", "above", "below")])
+    # Every n-gram of the table holds a telling word, so lines without any can't be notices. The words and the table
+    # that are sent to the executors are as many as the library's notices hold.
+    likely = _lines(docs.where("doc_id is not null"), [gram for gram in known if " " not in gram])
     own = _column_grams(F.col("line"))
     across = F.array_except(F.slice(_column_grams(F.concat_ws(" ", "before", F.regexp_extract(
         F.lower("line"), "[a-z0-9]+", 0))), 3, 1), own)
@@ -158,7 +156,11 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         F.transform(own, lambda gram: F.struct(gram.alias("gram"), F.lit(0).alias("across"))),
         F.transform(across, lambda gram: F.struct(gram.alias("gram"), F.lit(1).alias("across"))))).alias("held")).select(
         "doc_id", "number", "above", "below", "held.*").join(F.broadcast(table), "gram")
-    logits = _runs(held).groupBy("doc_id", "paragraph", "last").agg(
+    # No run of lines can score more than all n-grams of its document that speak for a family.
+    most = F.greatest(*[F.sum(F.greatest(F.col("weights")[k], F.lit(0.0))).over(Window.partitionBy("doc_id")) + weights[name][""]
+                        for k, name in enumerate(families)])
+    hopeful = held.withColumn("most", most).where(F.col("most") >= least).drop("most")
+    logits = _runs(hopeful).groupBy("doc_id", "paragraph", "last").agg(
         F.min("number").alias("from"), F.max("number").alias("to"), F.collect_list("gram").alias("grams"),
         *[F.sum(F.col("weights")[k]).alias(f"logit_{k}") for k in range(len(families))])
     scores = F.array(*[F.struct((F.col(f"logit_{k}") + weights[name][""]).alias("logit"), F.lit(name).alias("family"))

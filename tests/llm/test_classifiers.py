@@ -100,3 +100,12 @@ def test_wrapped_licenses(spark):
     assert got[4] == [(0, "MIT"), (1, "GPL")]
     assert got[5] == [(0, "BSD")]
     assert {family for _, family in got[6]} == {"MIT", "CC-BY-SA"}
+
+
+def test_license_over_ten_lines(spark):
+    words = "This work is licensed under the GNU General Public License, version 3.".split()
+    lines = [*words[:8], " ".join(words[8:10]), " ".join(words[10:])]
+    text = "\n".join(["An invented story.", "", *lines, "", "The end."])
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    got = {r.doc_id: [(n.paragraph, n.family) for n in r.notices or []] for r in license_scan.find_licenses(docs).collect()}
+    assert len(lines) == 10 and [family for _, family in got[1]] == ["GPL"]
