@@ -8,7 +8,8 @@ passes, not a text that happens to have numbers in the same places. A document m
 item's windows in several places, so slots are checked for each way to lay the item over it.
 
 Templates depend on capitals, so the lower-cased words are compared as well: a document that
-holds four fifths of an item's word windows has copied it, however it is written.
+holds four fifths of an item's word windows has copied it, however it is written. Items shorter
+than a window are looked up by all their words at once.
 
 All steps are DataFrame operations, and texts are never shuffled.
 """
@@ -68,8 +69,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> D
     ``similarity`` is the share of the item's windows that the document holds, as templates
     or word for word (case ignored). For ``slot_agreement``, each value in the item's slots
     (numbers, names, units) is set against those in the document's: 1.0 if each always has
-    the same one, as in a copy word for word; the best place in the document counts. Template windows need two plain words to count;
-    items shorter than a window and null texts match nothing. Rows without a doc_id aren't reported; rows that repeat one are one
+    the same one, as in a copy word for word; the best place in the document counts. Template windows need two plain words to count.
+    Items shorter than a window have to be there word for word; those of one word and null texts match nothing. Rows without a doc_id aren't reported; rows that repeat one are one
     document. Items with the same text are all reported. Empty tables give an empty result.
     """
     words = _words(F.col("text"))
@@ -104,7 +105,25 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> D
     agreement = _slot_agreement(docs, suspects.where("not exact"), look_up, windows.where("not exact"), size)
     return suspects.join(agreement, ["doc_id", "item_id"], "left").select(
         "doc_id", "item_id", "similarity", F.when(F.col("exact"), 1.0).otherwise(F.col("slot_agreement")).alias(
-            "slot_agreement")).where(F.col("slot_agreement") >= SLOT_AGREEMENT)
+            "slot_agreement")).where(F.col("slot_agreement") >= SLOT_AGREEMENT).unionByName(_short_items(docs, items, size))
+
+
+def _short_items(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """Items of two words and more, but fewer than ``size``, in the documents that hold them word for word."""
+    lower = F.transform("words", F.lower)
+    short = stored(items.where(F.size("words").between(2, size - 1)).select(
+        "item_id", F.size("words").alias("length"), F.xxhash64(lower).alias("hash")), "short_items")
+    lengths = [row.length for row in short.select("length").distinct().collect()]  # fewer than ``size``
+
+    def windows(length: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (length - 1), F.lit(1)))
+        return F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, length)))
+
+    held = docs.where("doc_id is not null").select("doc_id", F.transform(_words(F.col("text")), F.lower).alias("words")).select(
+        "doc_id", F.explode(F.array_distinct(F.concat(*map(windows, lengths)))).alias("hash")) if lengths else short.selectExpr(
+        "cast(null as long) as doc_id", "hash")
+    return held.join(short, "hash").select("doc_id", "item_id", F.lit(1.0).alias("similarity"), F.lit(1.0).alias(
+        "slot_agreement")).distinct()
 
 
 def _slot_agreement(docs: DataFrame, suspects: DataFrame, look_up: Callable[[DataFrame, DataFrame], DataFrame],

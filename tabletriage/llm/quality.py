@@ -3,9 +3,10 @@
 One view of a document is its content: how often which character triples occur. The other
 is what is known about it as a page: its source, language and length, and how its lines and
 words are laid out. A classifier for each view starts from the labelled documents. In each
-round, both label the unlabelled documents of which they are surest, and hand them to the
-other as further examples. Labelled documents kept apart then calibrate each view's logits,
-and a document's score is that of both views together.
+round, both go through the whole corpus, label the documents of which they are sure, and hand
+them to the other as further examples. Tasks add these up by label and origin, so what is
+learned from comes from every document but has a bounded size. Labelled documents kept apart
+then calibrate each view's logits, and a document's score is that of both views together.
 """
 
 from __future__ import annotations
@@ -24,10 +25,10 @@ from tabletriage.llm.labelled_sample import labelled_sample
 
 #: Buckets of character triples, and of sources and languages.
 TRIPLES, ORIGINS = 1024, 64
-#: Rounds of exchange, the share of the unlabelled that a view hands over in each, and the least certainty.
-ROUNDS, HANDED_OVER, CERTAIN = 4, 0.1, 0.9
-#: Most unlabelled documents in training.
-UNLABELLED = 2000
+#: Rounds of exchange, the least certainty of a label that is handed over, and what all of these weigh against the known ones.
+ROUNDS, CERTAIN, PSEUDO_WEIGHT = 4, 0.9, 0.3
+#: Groups of sources and languages whose documents are handed over as their mean.
+GROUPS = 32
 CHUNK = 1 << 20
 
 
@@ -82,46 +83,80 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(_logits(logits, self.combined), -30, 30)))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray) -> Model:
-    """Train on the rows of both views; a label is 0, 1, or -1 for an unlabelled document."""
-    known = np.flatnonzero(labels >= 0)
-    apart = known[::4]
-    if len(set(labels[np.setdiff1d(known, apart)])) < 2:  # nothing to tell apart: every document counts as good
-        return Model(*(np.zeros(view.shape[1] + 1) for view in views), np.array([0.0, 0.0, 4.0]))
-    taught = [labels.copy(), labels.copy()]
-    for own in taught:
-        own[apart] = -1
-    free = np.flatnonzero(labels < 0)
-    for _ in range(ROUNDS + 1):
-        fitted = []
-        for view, own in zip(views, taught, strict=True):
-            rows = np.flatnonzero(own >= 0)
-            weight = np.where(labels[rows] >= 0, 1.0, 0.3)  # a pseudo-label counts less than a label
-            fitted.append(_fit(view[rows], own[rows], weight))
-        for me, other in ((0, 1), (1, 0)):
-            logits = _logits(views[me][free], fitted[me])
-            sure = free[np.argsort(-np.abs(logits), kind="stable")[:int(HANDED_OVER * len(free))]]
-            logits = _logits(views[me][sure], fitted[me])
-            certain = np.abs(logits) >= math.log(CERTAIN / (1 - CERTAIN))
-            taught[other][sure[certain]] = logits[certain] > 0
-    logits = np.column_stack([_logits(view[apart], weights) for view, weights in zip(views, fitted, strict=True)])
-    return Model(*fitted, _fit(logits, labels[apart], np.ones(len(apart))))
-
-
 def _views(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     return (np.array([content_view(row["text"]) for row in rows]).reshape(-1, TRIPLES),
             np.array([page_view(row["text"], row["source"], row["lang"]) for row in rows]).reshape(-1, ORIGINS + 8))
 
 
+def _added_up(rows: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    sums: dict[int, np.ndarray] = {}
+    for key, row in rows:
+        sums[key] = sums[key] + row if key in sums else row
+    return pa.record_batch([pa.array(sums, pa.int64()), pa.array(sums.values(), pa.list_(pa.float64()))], names=["key", "total"])
+
+
+def handed_over(docs: DataFrame, fitted: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each view (examples, labels, numbers of documents) of which the other one is sure.
+
+    An example is the mean of a group's documents with one label.
+    """
+    least = math.log(CERTAIN / (1 - CERTAIN))
+
+    def sure_ones(part: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        rows = part.to_pylist()
+        views = _views(rows)
+        groups = np.array([zlib.crc32(f"{row['source']} {row['lang']}".encode()) % GROUPS for row in rows])
+        for me, other in ((0, 1), (1, 0)):
+            logits = _logits(views[me], fitted[me])
+            keys = (2 * other + (logits > 0)) * GROUPS + groups
+            sure = np.abs(logits) >= least
+            for key in np.unique(keys[sure]):
+                chosen = views[other][sure & (keys == key)]
+                yield int(key), np.append(chosen.sum(axis=0), len(chosen))
+
+    def hand_over(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _added_up(row for batch in batches for at in range(0, batch.num_rows, 256) for row in sure_ones(batch.slice(at, 256)))
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _added_up((key, np.array(total)) for batch in batches for key, total in zip(*batch.to_pydict().values(), strict=True))
+
+    schema = "key long, total array<double>"
+    found = docs.mapInArrow(hand_over, schema).repartition("key").mapInArrow(add_up, schema).orderBy("key").collect()
+    taught = []
+    for view, size in enumerate((TRIPLES, ORIGINS + 8)):
+        totals = [(row.key // GROUPS % 2, row.total) for row in found if row.key // GROUPS // 2 == view]
+        sums = np.array([total for _, total in totals]).reshape(-1, size + 1)
+        taught.append((sums[:, :-1] / sums[:, -1:], np.array([label for label, _ in totals], dtype=int), sums[:, -1]))
+    return taught
+
+
+def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, docs: DataFrame) -> Model:
+    """Train on labelled rows of both views, and on what the views tell each other about ``docs``."""
+    apart = np.arange(len(labels)) % 4 == 0
+    known = labels[~apart]
+    if len(set(known)) < 2:  # nothing to tell apart: every document counts as good
+        return Model(*(np.zeros(size + 1) for size in (TRIPLES, ORIGINS + 8)), np.array([0.0, 0.0, 4.0]))
+    taught = [(view[:0], labels[:0], np.zeros(0)) for view in views]
+    for left in range(ROUNDS, -1, -1):
+        fitted = []
+        for view, (rows, pseudo, counts) in zip(views, taught, strict=True):
+            weights = np.zeros(len(counts))
+            for label in (0, 1):  # however large the corpus, its labels weigh the same against the known ones
+                own = pseudo == label
+                weights[own] = PSEUDO_WEIGHT * (known == label).sum() * counts[own] / max(counts[own].sum(), 1)
+            fitted.append(_fit(np.concatenate([view[~apart], rows]), np.concatenate([known, pseudo]),
+                               np.concatenate([np.ones(len(known)), weights])))
+        if left:
+            taught = handed_over(docs, fitted)
+    logits = np.column_stack([_logits(view[apart], weights) for view, weights in zip(views, fitted, strict=True)])
+    return Model(*fitted, _fit(logits, labels[apart], np.ones(apart.sum())))
+
+
 def train_on(docs: DataFrame, labels: DataFrame) -> Model:
-    """A model from bounded samples of the documents with a label ``quality`` and of those without."""
-    docs = docs.select("doc_id", "text", "source", "lang")
-    rows = labelled_sample(docs, labels, "quality").orderBy("doc_id").collect()
-    others = docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(UNLABELLED)
-    more = docs.join(F.broadcast(others), "doc_id").orderBy("doc_id").collect()
-    views = _views([row.asDict() for row in [*rows, *more]])
-    return co_train(views, np.array([row.label for row in rows] + [-1] * len(more), dtype=int))
+    """A model from a bounded sample of the documents with a label ``quality``, and from all documents without it."""
+    rows = labelled_sample(docs.select("doc_id", "text", "source", "lang"), labels, "quality").orderBy("doc_id").collect()
+    return co_train(_views([row.asDict() for row in rows]), np.array([row.label for row in rows], dtype=int),
+                    docs.select("text", "source", "lang"))
 
 
 def score_quality(docs: DataFrame, model: Model) -> DataFrame:

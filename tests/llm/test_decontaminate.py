@@ -33,6 +33,16 @@ def test_leaks(spark):
     assert leaked_items(docs, items.limit(0)).collect() == []
 
 
+def test_items_shorter_than_a_window(spark):
+    docs = spark.createDataFrame([(1, "He asked: who  discovered radium? Nobody knew."), (1, "who discovered radium"),
+                                  (2, "Who discovered it? Radium."), (3, "WHO DISCOVERED RADIUM"), (4, "radium"), (5, None)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(20, "Who discovered radium?"), (21, "Radium?"), (22, "discovered it"), (23, "")],
+                                  "item_id long, text string")
+    found = leaked_items(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 20), (2, 22), (3, 20)]
+
+
 def test_copies_in_other_case(spark):
     names = "Anna Berg, Carl Dorn, Emma Falk and Georg Hahn met Ida Jung in Kiel."  # made up
     docs = spark.createDataFrame([(1, "SEE BELOW. " + TRAIN.upper()), (2, "so " + names.lower()), (3, TANK.upper()[:50])],
