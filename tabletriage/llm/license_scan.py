@@ -81,6 +81,11 @@ def _column_grams(paragraph: Column) -> Column:
     return F.array_distinct(F.concat(words, pairs))
 
 
+def _once(rows: DataFrame, names: list[str], **column: Column) -> DataFrame:
+    """The columns ``names`` of ``rows`` and a new one, which Spark doesn't compute anew wherever it is used."""
+    return rows.select(*names, F.inline(F.array(F.struct(*[value.alias(name) for name, value in column.items()]))))
+
+
 def _lines(docs: DataFrame, telling: list[str]) -> DataFrame:
     """(doc_id, number, line, before, above, below) of every line that holds one of the ``telling`` words.
 
@@ -93,11 +98,11 @@ def _lines(docs: DataFrame, telling: list[str]) -> DataFrame:
     above = F.lower(F.when(F.col("number") > 0, F.get("lines", F.col("number") - 1)))
     before = F.coalesce(F.nullif(F.regexp_extract(F.right(above, F.lit(40)), last_word, 1), F.lit("")),
                         F.regexp_extract(above, last_word, 1))
-    likely = numbered.withColumn("before", before).where(F.exists(
+    likely = _once(numbered, ["doc_id", "lines", "number", "line"], before=before).where(F.exists(
         F.split(F.lower(F.concat_ws(" ", "before", "line")), SEPARATOR), lambda word: word.isin(telling)))
 
     def filled(lines: Column) -> Column:
-        blank = F.transform(lines, lambda line: F.trim(F.translate(line, "\r\t", "  ")) == "")
+        blank = F.transform(lines, lambda line: ~line.rlike("[^ \t\r]"))
         return F.coalesce(F.nullif(F.array_position(blank, True), F.lit(0)) - 1, F.size(lines)).cast("int")
 
     reach = F.least(F.col("number"), F.lit(WRAPPED - 1))
@@ -149,15 +154,16 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     # Every n-gram of the table holds a telling word, so lines without any can't be notices. The words and the table
     # that are sent to the executors are as many as the library's notices hold.
     likely = _lines(docs.where("doc_id is not null"), [gram for gram in known if " " not in gram])
-    own = _column_grams(F.col("line"))
     across = F.array_except(F.slice(_column_grams(F.concat_ws(" ", "before", F.regexp_extract(
-        F.lower("line"), "[a-z0-9]+", 0))), 3, 1), own)
-    held = likely.select("doc_id", "number", "above", "below", F.explode(F.concat(
-        F.transform(own, lambda gram: F.struct(gram.alias("gram"), F.lit(0).alias("across"))),
-        F.transform(across, lambda gram: F.struct(gram.alias("gram"), F.lit(1).alias("across"))))).alias("held")).select(
-        "doc_id", "number", "above", "below", "held.*").join(F.broadcast(table), "gram")
-    # No run of lines can score more than all n-grams of its document that speak for a family.
-    most = F.greatest(*[F.sum(F.greatest(F.col("weights")[k], F.lit(0.0))).over(Window.partitionBy("doc_id")) + weights[name][""]
+        F.lower("line"), "[a-z0-9]+", 0))), 3, 1), F.col("own"))
+    both = F.concat(F.transform("own", lambda gram: F.struct(gram.alias("gram"), F.lit(0).alias("across"))),
+                    F.transform(across, lambda gram: F.struct(gram.alias("gram"), F.lit(1).alias("across"))))
+    own = _once(likely, ["doc_id", "number", "line", "before", "above", "below"], own=_column_grams(F.col("line")))
+    held = _once(own, ["doc_id", "number", "above", "below"], held=both).select(
+        "doc_id", "number", "above", "below", F.inline("held")).join(F.broadcast(table), "gram")
+    # No run of lines can score more than all n-grams in its reach that speak for a family.
+    reach = Window.partitionBy("doc_id").orderBy("number").rangeBetween(1 - WRAPPED, WRAPPED - 1)
+    most = F.greatest(*[F.sum(F.greatest(F.col("weights")[k], F.lit(0.0))).over(reach) + weights[name][""]
                         for k, name in enumerate(families)])
     hopeful = held.withColumn("most", most).where(F.col("most") >= least).drop("most")
     logits = _runs(hopeful).groupBy("doc_id", "paragraph", "last").agg(
