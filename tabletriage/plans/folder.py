@@ -10,7 +10,8 @@ to choose the metrics each file's category needs.
 Outputs, under the folders given:
 
 * ``output_root/file_category=…/source_file=…/``: each processed file's cleaned
-  rows (CSV with a header, or Parquet), replaced per file on re-runs.
+  rows (CSV with a header, or Parquet), replaced per file on re-runs. Of files
+  that changed category, ``tabletriage.plans.live_output`` tells the current one.
 * ``reports_root/files``: one status row per file; ``insights`` and
   ``alerts``: one row per figure and per alert, each kept as committed
   versions (see ``tabletriage.plans.stores``); ``summary_report``: the
@@ -35,6 +36,7 @@ from tabletriage.operators.insights import INSIGHT_COLUMNS, MetricRule, category
 from tabletriage.operators.profile import profile_with_shares
 from tabletriage.operators.quality import ALERT_COLUMNS, generate_alerts
 from tabletriage.plans.catalog import union_all
+from tabletriage.plans.live_output import MANIFEST_SCHEMA, record_outputs
 from tabletriage.plans.stores import commit, read_current, replace_rows
 from tabletriage.sources import sinks
 from tabletriage.sources.readers import ORDER, SOURCE_FILE, LandingScan, scan_folder, states_frame
@@ -207,11 +209,21 @@ class FolderRun:
         """Write every processed file's cleaned rows; returns (files, frame written) per write.
 
         Each group and category is its own write job, touching only its files'
-        partitions; the jobs run concurrently.
+        partitions; the jobs run concurrently. Once all are done, the manifest
+        of current outputs is brought up to date.
         """
         written = self.cleaned(fmt)
         with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
             list(pool.map(lambda part: sinks.write_categorized(part[1], output_root, fmt), written))
+        outputs = []
+        for files, frame in written:
+            fields = frame.drop(*BOOKKEEPING).schema.json()
+            for source_file in files:
+                state = self.scan.states[source_file]
+                # Rows whose every cell is null are cleaned away.
+                has_rows = state.null_cells < state.row_count * len(state.columns)
+                outputs.append((source_file, self.categories[source_file], has_rows, fields))
+        record_outputs(self.spark, output_root, self.spark.createDataFrame(outputs, MANIFEST_SCHEMA), self.only)
         return written
 
     def close(self) -> None:

@@ -59,6 +59,8 @@ def write_summary_report(summary: DataFrame, folder: str) -> None:
 
 
 def write_category_reports(reports: DataFrame, folder: str) -> None:
-    """Write one JSON record per file under ``folder/file_category=…``, replacing the categories written."""
-    (reports.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_category").json(folder))
+    """Replace the reports folder with one JSON record per file under ``folder/file_category=…``.
+
+    ``reports`` has to hold all files, so that none stays under a category it has left.
+    """
+    reports.write.mode("overwrite").partitionBy("file_category").json(folder)
