@@ -9,9 +9,10 @@ import time
 import pandas as pd
 
 from compare import diff, duckdb_for
-from tabletriage.plans import contacts
+from tabletriage.plans import contacts, feeds
+from tabletriage.plans.catalog import read_table
 from tabletriage.plans.folder import process_folder
-from tabletriage.plans.stores import applied_inputs, latest_version, upsert_latest
+from tabletriage.plans.stores import applied_inputs, latest_version, read_current, upsert_latest
 from tabletriage.streaming import aggregates
 from tabletriage.streaming.incremental import process_new_files
 
@@ -101,3 +102,12 @@ def test_command_line_runs_a_query(spark, sf001, scratch):
     out = os.path.join(scratch, "trend")
     assert main(["query", "revenue_trend", "--tables", sf001, "--out", out], spark=spark) == 0
     assert spark.read.parquet(out).count() == 24
+
+
+def test_orphan_rows_are_set_aside_whole(spark, odd, scratch):
+    checked = {(r.table_name, r.column_name): r for r in feeds.check_references(spark, odd, scratch).collect()}
+    for (table, column), row in checked.items():
+        orphans = read_current(spark, f"{scratch}/{table}.{column}")
+        assert orphans.columns == read_table(spark, odd, table).columns
+        assert orphans.count() == row.orphans
+        assert row.missing + row.exact + row.loose + row.orphans == row.rows

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duckdb_for
-from tabletriage.plans import campaigns, contacts, invoices, orders, staff, stock, tables
+from tabletriage.plans import campaigns, contacts, feeds, invoices, orders, staff, stock, tables
 
 CASES = [
     (invoices.amount_stats, invoices.AMOUNT_STATS_SQL),
@@ -46,6 +46,9 @@ CASES = [
     (campaigns.conversion_totals, campaigns.CONVERSION_TOTALS_SQL),
     (campaigns.conversion_rates, campaigns.CONVERSION_RATES_SQL),
     (campaigns.top_campaigns, campaigns.TOP_CAMPAIGNS_SQL),
+    (feeds.customer_overview, feeds.CUSTOMER_OVERVIEW_SQL),
+    (feeds.projected_stock, feeds.PROJECTED_STOCK_SQL),
+    (feeds.check_references, feeds.CHECK_REFERENCES_SQL),
     (tables.completeness, tables.COMPLETENESS_SQL),
     (tables.uniqueness, tables.UNIQUENESS_SQL),
     (tables.detect_column_roles, tables.DETECT_COLUMN_ROLES_SQL),
