@@ -36,8 +36,8 @@ from tabletriage.session import work_dir
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
 #: Words after which a Python worker forgets those that it hasn't met among the last as many. Two such sets take
-#: some 100 MB.
-REMEMBERED = 400_000
+#: some 150 MB.
+REMEMBERED = 600_000
 #: Marks between a letter and white space. Special tokens end in others.
 MARKS = rb"""[-.,;:!?'"()\[\]{}%&$*#+]"""
 LAST_MARKS = re.compile(MARKS + rb"(?:(?<=[a-z]" + MARKS + rb")|(?<=\xc3[\xa0-\xb6\xb8-\xbf]" + MARKS + rb"))" + MARKS + rb"*(?=\s|\Z)")
