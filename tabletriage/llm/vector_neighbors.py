@@ -84,8 +84,12 @@ def _units(vectors: pa.Array) -> np.ndarray:
 
 
 def _links(index: MultiIndex, distinct: DataFrame, similarity: float) -> DataFrame:
-    """(id, n, other): what visits found. Sums of n count a vector's links; id - other join all that are linked."""
-    schema = "cell int, visitor boolean, id long, copies long, vector binary"
+    """(id, n, other): what visits found. Sums of n count a vector's links; id - other join all that are linked.
+
+    Each vector counts those that it finds. One that is found by a visitor whose own cell it doesn't visit
+    would miss that link, so the visit counts it for both.
+    """
+    schema = "cell int, visitor boolean, id long, copies long, vector binary, cells binary"
 
     def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,8 +100,9 @@ def _links(index: MultiIndex, distinct: DataFrame, similarity: float) -> DataFra
                 cell = np.column_stack([cells[:, 0], cells]).reshape(-1)
                 visitor = np.tile(np.arange(cells.shape[1] + 1) > 0, len(cells))
                 taken = part.take(pa.array(rows))
+                visited = pa.array([row.tobytes() for row in cells.astype("<i4")], pa.binary()).take(pa.array(rows))
                 yield pa.record_batch([pa.array(cell, pa.int32()), pa.array(visitor), taken["id"], taken["copies"],
-                                       taken["vector"]], names=["cell", "visitor", "id", "copies", "vector"])
+                                       taken["vector"], visited], names=["cell", "visitor", "id", "copies", "vector", "cells"])
 
     # A row for each cell of the grid, at most.
     places = stored(distinct.mapInArrow(visit, schema), "vector_visits")
@@ -105,10 +110,10 @@ def _links(index: MultiIndex, distinct: DataFrame, similarity: float) -> DataFra
     blocks = F.when(F.col("visitor"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
     placed = places.join(F.broadcast(sizes), "cell").withColumn("block", F.explode(blocks)).select(
-        (F.col("cell") + F.col("block") * F.lit(CODES**2)).cast("long").alias("key"), "visitor", "id", "copies", "vector")
+        (F.col("cell") + F.col("block") * F.lit(CODES**2)).cast("long").alias("key"), "visitor", "id", "copies", "vector", "cells")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, copies, units, root = None, None, None, None, None
+        key, ids, copies, units, visits, root = None, None, None, None, None, None
         for batch in batches:
             keys, visitors = batch["key"].to_numpy(), batch["visitor"].to_numpy(zero_copy_only=False)
             starts = np.flatnonzero(np.diff(keys * 2 + visitors, prepend=-1))
@@ -116,9 +121,13 @@ def _links(index: MultiIndex, distinct: DataFrame, similarity: float) -> DataFra
                 for at in range(a, b, 2048):
                     part = batch.slice(at, min(2048, b - at))
                     own, unit = part["id"].to_numpy(), _units(part["vector"])
+                    cells = np.frombuffer(b"".join(part["cells"].to_pylist()), "<i4").reshape(len(own), -1)
                     if not visitors[a]:  # vectors of the block come before its visitors
                         if key != keys[a]:
                             key, ids, copies, units = keys[a], own[:0], own[:0], unit[:0]
+                            visits = np.zeros((0, CODES**2), dtype=bool)
+                        visits = np.concatenate([visits, np.zeros((len(own), CODES**2), dtype=bool)])
+                        visits[np.arange(len(ids), len(visits))[:, None], cells] = True
                         ids, units = np.concatenate([ids, own]), np.concatenate([units, unit])
                         copies, root = np.concatenate([copies, part["copies"].to_numpy()]), np.arange(len(ids))
                     elif key == keys[a]:
@@ -127,7 +136,10 @@ def _links(index: MultiIndex, distinct: DataFrame, similarity: float) -> DataFra
                         nodes = np.concatenate([ids, own])
                         joined = np.concatenate([root, len(ids) + np.arange(len(own))])
                         kept = spanning_links(met, visitor + len(ids), joined)
+                        one_way = near & ~visits[:, cells[:, 0]].T
+                        missed = part["copies"].to_numpy() @ one_way
                         yield pa.record_batch([own, near @ copies, own], names=["id", "n", "other"])
+                        yield pa.record_batch([ids[missed > 0], missed[missed > 0], ids[missed > 0]], names=["id", "n", "other"])
                         yield pa.record_batch([nodes[visitor[kept] + len(ids)], np.zeros(len(kept), np.int64),
                                                nodes[met[kept]]], names=["id", "n", "other"])
 

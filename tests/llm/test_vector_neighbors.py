@@ -27,6 +27,9 @@ def test_recall_and_groups(spark):
     found, there = sum(got[i].n_links for i in range(len(rows))), links.sum()
     assert 0.9 * there <= found <= there
     assert all(got[i].n_links <= links[i].sum() for i in range(len(rows)))
+    # These are linked with each other at most, so both have to count the link or neither.
+    assert links[50:300].sum(axis=1).max() == 1
+    assert [got[i].n_links for i in range(50, 300)] == [got[900 + i].n_links for i in range(50, 300)]
     reach = np.arange(len(rows))
     while True:
         least = np.minimum(reach, np.where(links, reach, len(rows)).min(axis=1))
@@ -39,3 +42,15 @@ def test_recall_and_groups(spark):
 
 def test_empty_table(spark):
     assert linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_found_links_count_for_both_vectors(spark):
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(1500, 24))
+    near = points / np.linalg.norm(points, axis=1, keepdims=True) + rng.normal(size=points.shape) * 0.08
+    rows = [(i, row.tolist()) for i, row in enumerate(np.concatenate([points, near]))]
+    # With a low recall few cells are visited, so that many links are seen from one side only.
+    result = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), recall=0.5).collect()
+    got = {r.vec_id: r.n_links for r in result}
+    assert 100 < sum(got.values()) < 3000
+    assert [got[i] for i in range(1500)] == [got[1500 + i] for i in range(1500)]
