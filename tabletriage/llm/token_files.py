@@ -70,7 +70,7 @@ class WordTokenizer:
     current: WordTokenizer | None = None
 
     def __init__(self, path: str):
-        self.path, self.seen, self.older = path, {}, {}
+        self.path, self.seen, self.older, self.remembered = path, {}, {}, REMEMBERED
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = self.kind_for(self.tokenizer.get_vocab_size())
         self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
@@ -81,11 +81,12 @@ class WordTokenizer:
         return "<u2" if size <= 1 << 16 else "<u4"
 
     @classmethod
-    def of(cls, path: str) -> WordTokenizer:
+    def of(cls, path: str, remembered: int = REMEMBERED) -> WordTokenizer:
         """The tokenizer that this Python worker keeps between tasks."""
         if cls.current is None or cls.current.path != path:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
             cls.current = cls(path)
+        cls.current.remembered = remembered
         return cls.current
 
     def _words(self, text: str | None) -> list[bytes]:
@@ -97,7 +98,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         split = list(map(self._words, texts))
-        if len(self.seen) > REMEMBERED:
+        if len(self.seen) > self.remembered:
             self.seen, self.older = {}, self.seen
         found = [list(map(self.seen.get, words)) for words in split]
         new = {word for words, ids in zip(split, found, strict=True) if None in ids
@@ -115,11 +116,11 @@ class WordTokenizer:
             yield b"".join(ids)
 
 
-def _tokenize(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
+def _tokenize(docs: DataFrame, vocabulary: str, end_id: int, remembered: int) -> DataFrame:
     """(doc_id, ids) with each document's ids, ``end_id`` included, as little-endian bytes."""
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer.of(vocabulary)
+        tokenizer = WordTokenizer.of(vocabulary, remembered)
         end = np.array([end_id], dtype=tokenizer.kind).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
@@ -145,20 +146,21 @@ def _count(tokens: DataFrame, kind: str, size: int) -> DataFrame:
     return tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_ID) -> None:
+def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_ID,
+                      remembered: int = REMEMBERED) -> None:
     """Tokenise every row of ``docs`` (doc_id, text) into new token files under ``path``.
 
     A null or empty text gives a document of only ``end_id``. Rows without a doc_id come
     first; rows that repeat one are written each time. An empty table gives files without
     rows. Further columns of ``docs`` aren't read. ``vocabulary`` is the path of a
-    tokenizer file that every executor can open.
+    tokenizer file that every executor can open. Fewer words ``remembered`` by a worker save memory and cost time.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "tokens")
     tokenizer = Tokenizer.from_file(vocabulary)
     size = max(tokenizer.get_vocab_size(), end_id + 1)
     kind = WordTokenizer.kind_for(size)
-    tokens = scratch.keep(_tokenize(docs, vocabulary, end_id))
+    tokens = scratch.keep(_tokenize(docs, vocabulary, end_id, remembered))
 
     # As many rows as the vocabulary has entries, at most.
     ranked = [row.id for row in _count(tokens, kind, size).orderBy(F.desc("n"), "id").collect()]
