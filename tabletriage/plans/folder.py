@@ -42,7 +42,7 @@ from tabletriage.sources import sinks
 from tabletriage.sources.readers import ORDER, SOURCE_FILE, LandingScan, scan_folder, states_frame
 
 FILES_SCHEMA = ("source_file string, status string, file_category string, row_count bigint, column_count int, "
-                "columns array<string>, processed_time timestamp, error string")
+                "columns array<string>, processed_time timestamp, error string, null_cells bigint")
 INSIGHTS_SCHEMA = ("source_file string, file_category string, position int, metric string, type string, "
                    "column_name string, number double, value string")
 ALERTS_SCHEMA = ("source_file string, file_category string, column_name string, type string, severity string, "
@@ -192,7 +192,7 @@ class FolderRun:
             columns = s.columns if known else None
             rows.append((s.source_file, s.status, self.categories.get(s.source_file) if s.status == "processed"
                          else None, s.row_count if known else None, len(columns) if columns is not None else None,
-                         columns, self.at, s.error))
+                         columns, self.at, s.error, s.null_cells if known else None))
         return self.spark.createDataFrame(rows, FILES_SCHEMA)
 
     # --- output ---------------------------------------------------------------------------------
@@ -281,8 +281,8 @@ def process_folder(spark: SparkSession, input_root: str, output_root: str, repor
     A file that cannot be read is recorded as 'failed' and the run goes on; a
     folder that cannot be listed stops it. ``reader_options`` maps 'csv',
     'json' or 'parquet' to extra reader options, for example
-    ``{"json": {"multiLine": "true"}}`` for files that hold one JSON document
-    each. With ``inferSchema`` off, CSV columns are text and have no numeric
+    ``{"json": {"multiLine": "true"}}`` for a folder where some files hold one JSON
+    document over many lines. With ``inferSchema`` off, CSV columns are text and have no numeric
     figures. ``only`` (a DataFrame with ``source_file``) limits the run to
     those files, so a very large folder can be processed in slices; results
     stored for other files stay, and the reports describe all of them.

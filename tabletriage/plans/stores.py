@@ -94,12 +94,17 @@ def commit(spark: SparkSession, store: str, data: DataFrame | Sequence[DataFrame
 
 
 def replace_rows(spark: SparkSession, store: str, fresh: Sequence[DataFrame], handled: DataFrame, key: str) -> DataFrame:
-    """Commit the stored rows whose ``key`` isn't in ``handled``, plus the ``fresh`` rows."""
+    """Commit the stored rows whose ``key`` isn't in ``handled``, plus the ``fresh`` rows.
+
+    Columns that the stored rows don't have yet are null in them.
+    """
     current = read_current(spark, store)
     if current is None:
         return commit(spark, store, fresh)
     kept = current.join(handled.select(key).distinct(), key, "left_anti")
-    return commit(spark, store, [kept.select(*fresh[0].columns), *fresh])
+    fields = [F.col(f.name) if f.name in kept.columns else F.lit(None).cast(f.dataType).alias(f.name)
+              for f in fresh[0].schema]
+    return commit(spark, store, [kept.select(*fields), *fresh])
 
 
 def upsert_latest(spark: SparkSession, updates: DataFrame, name: str, keys: Sequence[str], order: Sequence[str],

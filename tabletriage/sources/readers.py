@@ -156,30 +156,68 @@ def _alike_csv(spark: SparkSession, root: str, members: list[FileState], options
     return list(parts.values())
 
 
-def _json_shapes(spark: SparkSession, root: str, paths: list[str], multi_line: bool = False) -> dict[str, dict]:
-    """Per JSON file: non-blank lines, lines holding just one object, sorted field names, and the fields' types.
+def _json_objects(spark: SparkSession, root: str, paths: list[str], whole: bool, held: str = "string") -> DataFrame:
+    """``source_file, block, value, objects`` of JSON text: per line, or per file with ``whole``.
 
-    With ``multi_line`` a whole file counts as one line, which may also hold an array of objects.
+    ``objects`` holds the line's single object, or those of the file's single object or array, as
+    maps to values of the type ``held``. It is null if there is anything else.
     """
-    text = spark.read.text([glob_escape(p) for p in paths], wholetext=multi_line).select(
-        _source_file(root).alias("source_file"), F.regexp_replace("value", BLANK, "").alias("value"))
-    # In brackets, a line with anything beside its object is not valid or has two elements.
-    listed = F.concat(F.lit("["), "value", F.lit("]"))
-    if multi_line:
-        listed = F.when(F.col("value").startswith("["), F.col("value")).otherwise(listed)
-    lines = text.filter("value != ''").select(
-        "source_file", "value", F.from_json(listed, T.ArrayType(T.MapType(T.StringType(), T.StringType()))).alias("objs"))
-    one = F.col("objs").isNotNull() & ~F.exists("objs", lambda o: o.isNull())
-    if not multi_line:
-        one &= F.size("objs") == 1
-    names = F.array_sort(F.array_distinct(F.flatten(F.transform("objs", F.map_keys))))
-    shapes = lines.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(one).alias("objects"),
+    text = spark.read.text([glob_escape(p) for p in paths], wholetext=whole).select(
+        _source_file(root).alias(SOURCE_FILE), F.col("_metadata.file_block_start").alias("block"),
+        F.regexp_replace("value", BLANK, "").alias("value")).filter("value != ''")
+
+    def single(kind: str, last: str) -> Column:
+        # Followed by one more element, a value with text beside it is invalid or not the first of two.
+        listed = F.from_json(F.concat(F.lit("["), "value", F.lit(f",{last}]")), f"array<{kind}>")
+        return F.when(F.size(listed) == 2, listed[0])
+
+    fields = f"map<string,{held}>"
+    one = single(fields, "{}")
+    objects = F.when(one.isNotNull(), F.array(one))
+    if whole:
+        several = single(f"array<{fields}>", "[]")
+        objects = F.when(F.col("value").startswith("["), F.when(~F.exists(several, lambda o: o.isNull()), several)
+                         ).otherwise(objects)
+    return text.withColumn("objects", objects)
+
+
+def _json_shapes(spark: SparkSession, root: str, paths: list[str], whole: bool = False) -> dict[str, dict]:
+    """Per JSON file that isn't blank: its objects, whether all its text is objects, their sorted fields and types."""
+    names = F.array_sort(F.array_distinct(F.flatten(F.transform("objects", F.map_keys))))
+    shapes = _json_objects(spark, root, paths, whole).groupBy(SOURCE_FILE).agg(
+        F.sum(F.size("objects")).alias("rows"),
+        F.bool_and(F.col("objects").isNotNull()).alias("valid"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(names)))).alias("keys"),
         F.schema_of_variant_agg(F.try_parse_json("value")).alias("types"),
     )
-    return {r["source_file"]: r.asDict() for r in shapes.collect()}
+    return {r[SOURCE_FILE]: {**r.asDict(), "whole": whole} for r in shapes.collect()}
+
+
+def _json_layouts(spark: SparkSession, root: str, files: list[FileState], multi_line: bool) -> dict[str, dict]:
+    """``_json_shapes`` by line and, with ``multi_line``, by file for those that don't hold an object per line."""
+    shapes = _json_shapes(spark, root, [f.path for f in files])
+    others = [f.path for f in files if multi_line and f.source_file in shapes and not shapes[f.source_file]["valid"]]
+    return {**shapes, **_json_shapes(spark, root, others, whole=True)} if others else shapes
+
+
+def _exact_fields(spark: SparkSession, root: str, paths: list[str], fields: list[str], whole: bool) -> DataFrame:
+    """Rows of JSON objects with fields that differ only in case, which can't be columns under their own names.
+
+    All but the first of such fields get underscores appended. Lists and nested objects are kept as JSON text.
+    """
+    rows = _json_objects(spark, root, paths, whole, held="variant").select(
+        SOURCE_FILE, "block", F.explode("objects").alias("held"))
+    found = rows.agg(*[F.schema_of_variant_agg(F.col("held")[name]).alias(str(i)) for i, name in enumerate(fields)]).first()
+    columns: dict[str, Column] = {}
+    for name, kind in zip(fields, found):
+        column = name
+        while column.lower() in {c.lower() for c in (*RESERVED, *columns)}:
+            column += "_"
+        kind = {"BIGINT": "bigint", "BOOLEAN": "boolean", "DOUBLE": "double", "FLOAT": "double", "DECIMAL": "double"}.get(
+            (kind or "").split("(")[0], "string")
+        columns[column] = F.try_variant_get(F.col("held")[name], "$", kind)
+    return rows.select(SOURCE_FILE, F.struct("block", F.monotonically_increasing_id().alias("row")).alias(ORDER),
+                       *[value.alias(column) for column, value in columns.items()])
 
 
 def _probe_parquet(spark: SparkSession, paths: list[str]) -> dict[str, tuple[T.StructType | None, str | None]]:
@@ -212,6 +250,8 @@ def _read_group(spark: SparkSession, root: str, reader: str, paths: list[str],
         order = F.struct(F.col("_metadata.file_block_start").alias("block"),
                          F.monotonically_increasing_id().alias("row"))
     elif reader == "json":
+        if len({name.lower() for name in fields or ()}) < len(fields or ()):
+            return _exact_fields(spark, root, paths, fields, opts.get("multiLine") == "true")
         base = spark.read.options(**opts).json(escaped)
         untyped = [T.StructField(name, T.StringType()) for name in fields or () if name not in base.columns]
         if untyped:
@@ -313,6 +353,9 @@ def scan_folder(spark: SparkSession, root: str, only: DataFrame | None = None,
     ``source_file`` values it lists. ``readers`` limits which types are read.
     CSV and JSON group scans are persisted (memory, then disk) while the scan
     is in use, so each file is parsed once; call ``release()`` when done.
+
+    JSON files hold an object per line. With ``multiLine`` among ``json_options``, files of one
+    object or array over any number of lines are read beside them; one task reads such a file.
     """
     manifest = discover_files(spark, root)
     if only is not None:
@@ -337,7 +380,7 @@ def scan_folder(spark: SparkSession, root: str, only: DataFrame | None = None,
     with ThreadPoolExecutor(max_workers=3) as pool:
         headers_job = pool.submit(_first_lines, spark, root, [s.path for s in csv_files]) if csv_files else None
         multi_line = str((json_options or {}).get("multiLine", "false")).lower() == "true"
-        shapes_job = (pool.submit(_json_shapes, spark, root, [s.path for s in json_files], multi_line)
+        shapes_job = (pool.submit(_json_layouts, spark, root, json_files, multi_line)
                       if json_files else None)
         probed_job = pool.submit(_probe_parquet, spark, [s.path for s in parquet_files]) if parquet_files else None
         headers = headers_job.result() if headers_job else {}
@@ -358,16 +401,18 @@ def scan_folder(spark: SparkSession, root: str, only: DataFrame | None = None,
     groups = defaultdict(list)
     for state in json_files:
         shape = shapes.get(state.source_file)
-        if shape is None or shape["lines"] == 0:
+        if shape is not None and not shape["valid"]:
+            state.status = "failed"
+            state.error = "neither JSON objects nor a list of them" if multi_line else "not one JSON object per line"
+        elif shape is None or shape["rows"] == 0:
             state.status, state.row_count, state.columns, state.null_cells = "empty", 0, [], 0
-        elif shape["objects"] < shape["lines"]:
-            state.status, state.error = "failed", "not one JSON object per line"
         else:
             state.columns = shape["keys"]
             # A decimal's digits differ from file to file, but all are read as doubles.
             types = re.sub(r"DECIMAL\(\d+,\d+\)", "DOUBLE", shape["types"] or "")
-            groups[json.dumps([shape["keys"], types])].append(state)
-    tasks += [("json", members, None, json_options) for members in groups.values()]
+            groups[json.dumps([shape["keys"], types, shape["whole"]])].append(state)
+    tasks += [("json", members, None, {**(json_options or {}), "multiLine": str(json.loads(key)[2]).lower()})
+              for key, members in groups.items()]
 
     groups = defaultdict(list)
     schemas: dict[str, T.StructType] = {}

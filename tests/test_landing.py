@@ -272,6 +272,47 @@ def test_json_documents_over_many_lines_are_read_on_request(spark, mixed_folder)
     assert (state.status, state.row_count, state.columns) == ("processed", 1, ["a"])
 
 
+def test_both_json_layouts_are_read_in_one_run(spark, scratch):
+    root = os.path.join(scratch, "landing")
+    objects = [{"id": 1, "note": "a ] b"}, {"id": None, "tags": [1, {"x": 2}]}, {"id": 3, "note": ""}]
+    listed = json.dumps(objects, indent=2)
+    # Made up for the test: the same objects in several layouts, and documents that are damaged.
+    bodies = {
+        "lines": "\n\n".join(map(json.dumps, objects)), "pretty": listed, "compact": json.dumps(objects),
+        "one": json.dumps(objects[0], indent=1), "none": "[\n]\n", "blank": " \n",
+        "cut": listed[:-1], "cut_object": listed[:-8], "trailing": listed + "\nend", "closed_twice": listed + "\n]",
+        "closed_twice_more": listed + "]\n, [", "numbers": "[\n1, 2]", "two": listed + "\n" + listed, "text": "hello",
+        "mixed": '{"id": 1}\n[{"id": 2}]', "cut_line": '{"id": 1}\n{"id": 2',
+    }
+    for name, body in bodies.items():
+        _put(root, f"{name}.json", body.encode())
+    scan = scan_folder(spark, root, persist=False, json_options={"multiLine": "true"})
+    got = {name: scan.states[f"{name}.json"] for name in bodies}
+    same = ("processed", 3, ["id", "note", "tags"], 4)
+    for name in ("lines", "pretty", "compact"):
+        assert (got[name].status, got[name].row_count, got[name].columns, got[name].null_cells) == same
+    assert (got["one"].status, got["one"].row_count, got["one"].columns) == ("processed", 1, ["id", "note"])
+    assert {name for name, state in got.items() if state.status == "empty"} == {"none", "blank"}
+    assert {name for name, state in got.items() if state.status == "failed"} == set(bodies) - {
+        "lines", "pretty", "compact", "one", "none", "blank"}
+
+
+def test_json_fields_may_differ_only_in_case(spark, scratch):
+    root = os.path.join(scratch, "landing")
+    _put(root, "lines.json", b'{"Id": 1, "id": "x"}\n{"id": null, "ID": {"a": 2}}\n')
+    _put(root, "list.json", b'[\n{"Id": 1, "id": "x"},\n{"id": null, "ID": {"a": 2}}]')
+    _put(root, "plain.json", b'{"id": 5}\n')
+    scan = scan_folder(spark, root, persist=False, json_options={"multiLine": "true"})
+    for name in ("lines.json", "list.json"):
+        state = scan.states[name]
+        assert (state.status, state.row_count, state.columns, state.null_cells) == ("processed", 2, ["ID", "Id", "id"], 3)
+    rows = {tuple(r)[1:] for g in scan.groups if len(g.columns) == 3 for r in g.frame.collect()}
+    assert rows == {(None, 1, "x"), ('{"a":2}', None, None)}
+    files = process_folder(spark, root, os.path.join(scratch, "out"), os.path.join(scratch, "rep"))
+    assert {r["source_file"]: r["status"] for r in files.collect()} == {
+        "lines.json": "processed", "list.json": "failed", "plain.json": "processed"}
+
+
 def test_slices_add_up_and_metric_rules_show_in_the_insights(spark, mixed_folder, scratch):
     rule = MetricRule(7, "Largest amount", ("amount",), "max", "financial")
     reports = os.path.join(scratch, "rep")
