@@ -89,6 +89,12 @@ class WordTokenizer:
         cls.current.remembered = remembered
         return cls.current
 
+    @classmethod
+    def forget(cls) -> None:
+        """Free what this Python worker keeps, for work that needs no tokenizer."""
+        cls.current = None
+        pa.default_memory_pool().release_unused()
+
     def _words(self, text: str | None) -> list[bytes]:
         octets = (text or "").encode()
         lower = octets.lower()
@@ -135,6 +141,7 @@ def _count(tokens: DataFrame, kind: str, size: int) -> DataFrame:
     """(id, n): how often each id occurs in ``tokens``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        WordTokenizer.forget()
         total = np.zeros(size, dtype=np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
@@ -172,6 +179,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     bounds = tokens.approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.1 / parts)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        WordTokenizer.forget()
         for batch in batches:
             counts, control, data = [], [], []
             for ids in batch["ids"]:
