@@ -39,9 +39,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token files of all documents, read back: doc_id, start, n_tokens and a checksum of the ids."""
     path = work_dir(spark, "corpus/token_files")
-    # Executors still hold memory from the stages before, so workers remember fewer words here.
+    # Executors still hold memory from the stages before, so workers remember few words here.
     token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY),
-                                  remembered=token_files.REMEMBERED // 2)
+                                  remembered=token_files.REMEMBERED // 6)
     return token_files.read_token_files(spark, path, digest=True)
 
 
