@@ -8,6 +8,7 @@ combined map-side, so no task receives all of its rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabletriage.operators import business, metrics
 from tabletriage.plans.catalog import read_table
@@ -80,3 +81,37 @@ g AS (SELECT campaign, CAST(coalesce(sum(conversions), 0) AS BIGINT) AS conversi
 SELECT CAST(row_number() OVER (ORDER BY conversions DESC, campaign) AS INTEGER) AS rank, campaign, conversions,
        touches FROM g QUALIFY rank <= 5
 """
+
+
+def first_touch_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per campaign: conversions it booked, and those of all leads that it reached first.
+
+    Touches without a lead count for their own campaign. They are summed by campaign at once, so
+    that they never meet under one empty lead.
+    """
+    rows = unique_touches(spark, tables_dir, ["touch_id", "campaign", "lead_id", "touched_at", "conversions"]).where(
+        "campaign is not null")
+    has_lead = F.coalesce("lead_id", F.lit("")) != ""
+    booked = rows.groupBy("campaign").agg(
+        F.sum("conversions").alias("booked"), F.sum(F.when(~has_lead, F.col("conversions"))).alias("credited"),
+        F.lit(0).cast("long").alias("leads"))
+    leads = rows.where(has_lead).groupBy("lead_id").agg(
+        F.min_by("campaign", F.struct("touched_at", "touch_id")).alias("campaign"), F.sum("conversions").alias("credited"))
+    started = leads.groupBy("campaign").agg(
+        F.lit(0).cast("long").alias("booked"), F.sum("credited").alias("credited"), F.count("*").alias("leads"))
+    totals = {"booked": "booked_conversions", "credited": "first_touch_conversions", "leads": "leads_started"}
+    return booked.unionByName(started).groupBy("campaign").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(name) for c, name in totals.items()])
+
+
+FIRST_TOUCH_CONVERSIONS_SQL = """
+WITH t AS (SELECT DISTINCT touch_id, campaign, nullif(lead_id, '') AS lead_id, touched_at, conversions
+           FROM campaign_touches WHERE campaign IS NOT NULL),
+credited AS (SELECT *, CASE WHEN lead_id IS NULL THEN campaign ELSE first_value(campaign) OVER (
+                 PARTITION BY lead_id ORDER BY touched_at, touch_id) END AS first_campaign FROM t)
+SELECT c.campaign,
+       (SELECT coalesce(sum(conversions), 0) FROM t WHERE t.campaign = c.campaign)::BIGINT AS booked_conversions,
+       (SELECT coalesce(sum(conversions), 0) FROM credited WHERE first_campaign = c.campaign)::BIGINT AS first_touch_conversions,
+       (SELECT count(DISTINCT lead_id) FROM credited WHERE first_campaign = c.campaign) AS leads_started
+FROM (SELECT DISTINCT campaign FROM t) c
+"""

@@ -6,11 +6,12 @@ a tenth of all rows name takes part in a join with a row, or a row per day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabletriage.functions.columns import double_sum
 from tabletriage.operators import business
+from tabletriage.operators.quality import classify_missing
 from tabletriage.plans.catalog import read_table, union_all
 from tabletriage.plans.orders import unique_lines
 from tabletriage.plans.stock import REORDER_THRESHOLD, stock
@@ -142,3 +143,47 @@ FROM (SELECT {column} AS value, CASE
         WHEN {column} IN (SELECT {target} FROM {target_table} WHERE {target} <> '') THEN 'exact'
         WHEN lower(trim({column})) IN (SELECT lower(trim({target})) FROM {target_table} WHERE {target} <> '') THEN 'loose'
         ELSE 'orphan' END AS found FROM {table})""" for table, column, target_table, target in REFERENCES)
+
+#: Tables whose files are delivered every day.
+DAILY_FEEDS = ("order_lines", "invoice_records", "contact_records", "campaign_touches")
+USUAL_DAYS = 7
+
+
+def delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and rows of each feed on each day, beside the mean of the week before.
+
+    The day is part of a file's path. Days without files are listed too, and a shortfall is
+    rated like a share of missing values.
+    """
+    days = []
+    for feed in DAILY_FEEDS:
+        files = read_table(spark, tables_dir, feed).groupBy("drop_path").agg(F.count("*").alias("rows"))
+        day = F.try_to_date(F.regexp_extract("drop_path", r"/(\d{4}/\d{2}/\d{2})/", 1), "yyyy/MM/dd")
+        days.append(files.groupBy(day.alias("delivery_day")).agg(
+            F.count("*").alias("files"), F.sum("rows").alias("rows")).select(F.lit(feed).alias("table_name"), "*"))
+    found = union_all(days).where("delivery_day is not null")
+    calendar = found.groupBy("table_name").agg(F.min("delivery_day").alias("first"), F.max("delivery_day").alias("last")).select(
+        "table_name", "first", F.explode(F.sequence("first", "last")).alias("delivery_day"))
+    before = Window.partitionBy("table_name").orderBy("delivery_day").rowsBetween(-USUAL_DAYS, -1)
+    usual = F.when(F.date_diff("delivery_day", "first") >= USUAL_DAYS, F.avg("rows").over(before))
+    shortfall = F.try_divide((F.col("usual_rows") - F.col("rows")) * 100, F.col("usual_rows"))
+    return calendar.join(found, ["table_name", "delivery_day"], "left").na.fill(0, ["files", "rows"]).withColumn(
+        "usual_rows", usual).withColumn("shortfall_pct", shortfall).select(
+        "table_name", "delivery_day", "files", "rows", "usual_rows", "shortfall_pct",
+        classify_missing(F.col("shortfall_pct"))[1].alias("severity"))
+
+
+DELIVERY_GAPS_SQL = "WITH rows_of AS (" + " UNION ALL ".join(
+    f"SELECT '{feed}' AS table_name, drop_path FROM {feed}" for feed in DAILY_FEEDS) + """),
+dated AS (SELECT table_name, drop_path,
+                 try_cast(replace(regexp_extract(drop_path, '/(\\d{4}/\\d{2}/\\d{2})/', 1), '/', '-') AS DATE) AS delivery_day
+          FROM rows_of),
+calendar AS (SELECT table_name, CAST(unnest(generate_series(min(delivery_day), max(delivery_day), INTERVAL 1 DAY)) AS DATE)
+             AS delivery_day FROM dated GROUP BY table_name),
+days AS (SELECT c.table_name, c.delivery_day, count(DISTINCT drop_path) AS files, count(drop_path) AS rows
+         FROM calendar c LEFT JOIN dated USING (table_name, delivery_day) GROUP BY ALL),
+usual AS (SELECT *, CASE WHEN count(*) OVER w = 7 THEN avg(rows) OVER w END AS usual_rows FROM days
+          WINDOW w AS (PARTITION BY table_name ORDER BY delivery_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)),
+short AS (SELECT *, CASE WHEN usual_rows > 0 THEN (usual_rows - rows) * 100 / usual_rows END AS shortfall_pct FROM usual)
+SELECT *, CASE WHEN shortfall_pct > 50 THEN 'high' WHEN shortfall_pct > 25 THEN 'medium' END AS severity FROM short
+"""

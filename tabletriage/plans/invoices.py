@@ -7,10 +7,10 @@ row as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabletriage.functions.columns import double_sum
+from tabletriage.functions.columns import double_sum, utc_date
 from tabletriage.functions.text import parse_amount
 from tabletriage.operators import business, cleaning, metrics, quality
 from tabletriage.plans.catalog import read_table
@@ -186,3 +186,47 @@ g AS (SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS period, count(*)
 SELECT period, invoices, amount, lag(amount) OVER (ORDER BY period) AS previous_amount,
        amount - lag(amount) OVER (ORDER BY period) AS change FROM g
 """
+
+
+def receivables_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices open and overdue at each month's end, per currency, as they stood then.
+
+    A version of an invoice stands from the end of its own month until the month of the next one.
+    Versions are summed by that span before it is spread over its months, so an invoice that stays
+    open for years adds no rows.
+    """
+    records = invoices(spark, tables_dir)
+    status = F.lower(F.trim("status"))
+    versions = records.select(
+        "invoice_id", "updated_at", "amount", F.upper(F.trim("currency")).alias("currency"),
+        (status == "overdue").alias("overdue"), status.isin("pending", "overdue").alias("open"),
+        F.trunc(utc_date(F.col("updated_at"), records.schema["updated_at"].dataType), "month").alias("since"))
+    end = versions.agg(F.add_months(F.max("since"), 1).alias("end"))
+    following = F.lead("since").over(Window.partitionBy("invoice_id").orderBy("updated_at"))
+    spans = versions.withColumn("until", following).where("open").groupBy("currency", "overdue", "since", "until").agg(
+        F.count("*").alias("invoices"), F.sum("amount").alias("amount"))
+    months = F.sequence("since", F.add_months("until", -1), F.expr("interval 1 month"))
+    standing = spans.crossJoin(end).withColumn("until", F.coalesce("until", "end")).where("since < until").withColumn(
+        "month", F.explode(months))
+
+    def total(value: str, counted) -> list:
+        return F.coalesce(counted(F.col(value)), F.lit(0)), F.coalesce(counted(F.when(F.col("overdue"), F.col(value))), F.lit(0))
+
+    open_count, overdue_count = total("invoices", F.sum)
+    open_amount, overdue_amount = total("amount", double_sum)
+    return standing.groupBy(F.last_day("month").alias("month_end"), "currency").agg(
+        open_count.alias("open_invoices"), open_amount.alias("open_amount"),
+        overdue_count.alias("overdue_invoices"), overdue_amount.alias("overdue_amount"))
+
+
+RECEIVABLES_BY_MONTH_SQL = """
+WITH ends AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(updated_at)), date_trunc('month', max(updated_at)),
+                                                 INTERVAL 1 MONTH)) AS DATE) AS month FROM invoice_records),
+stood AS (SELECT last_day(month) AS month_end, upper(trim(currency)) AS currency, amount, lower(trim(status)) AS status
+          FROM ends JOIN invoice_records ON updated_at < month + INTERVAL 1 MONTH
+          QUALIFY row_number() OVER (PARTITION BY month, invoice_id ORDER BY updated_at DESC) = 1)
+SELECT month_end, currency, count(*) AS open_invoices, coalesce(round(sum(amount), 6), 0) AS open_amount,
+       count(*) FILTER (WHERE status = 'overdue') AS overdue_invoices,
+       coalesce(round(sum(amount) FILTER (WHERE status = 'overdue'), 6), 0) AS overdue_amount
+FROM stood WHERE status IN ('pending', 'overdue') GROUP BY month_end, currency
+"""

@@ -49,6 +49,9 @@ CASES = [
     (feeds.customer_overview, feeds.CUSTOMER_OVERVIEW_SQL),
     (feeds.projected_stock, feeds.PROJECTED_STOCK_SQL),
     (feeds.check_references, feeds.CHECK_REFERENCES_SQL),
+    (feeds.delivery_gaps, feeds.DELIVERY_GAPS_SQL),
+    (invoices.receivables_by_month, invoices.RECEIVABLES_BY_MONTH_SQL),
+    (campaigns.first_touch_conversions, campaigns.FIRST_TOUCH_CONVERSIONS_SQL),
     (tables.completeness, tables.COMPLETENESS_SQL),
     (tables.uniqueness, tables.UNIQUENESS_SQL),
     (tables.detect_column_roles, tables.DETECT_COLUMN_ROLES_SQL),
