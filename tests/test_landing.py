@@ -109,6 +109,18 @@ def test_run_twice_keeps_one_copy(spark, mixed_folder, scratch):
     assert reports_back.count() == 5
 
 
+@pytest.mark.parametrize("fmt", ["csv"])
+def test_output_of_all_groups_is_read_back_in_one_scan(spark, mixed_folder, scratch, fmt):
+    run = FolderRun(spark, mixed_folder, persist=False)
+    out = os.path.join(scratch, "out")
+    written = run.write_output(out, fmt)
+    assert len(written) > 1
+    back = read_written(spark, out, fmt, written)
+    assert back._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    assert {r["source_file"]: r["column_count"] for r in back.collect()} == {
+        s.source_file: len(s.columns) + 1 for s in run.scan.states.values() if s.status == "processed"}
+
+
 def _brute_force(path: str, body: bytes):
     """Status, rows, columns and null cells of one file, read with plain Python."""
     lowered = path.lower()
