@@ -121,6 +121,12 @@ def test_output_of_all_groups_is_read_back_in_one_scan(spark, mixed_folder, scra
         s.source_file: len(s.columns) + 1 for s in run.scan.states.values() if s.status == "processed"}
 
 
+def test_samples_of_all_groups_share_one_shuffle(spark, mixed_folder):
+    run = FolderRun(spark, mixed_folder, persist=False)
+    assert len(run.scan.groups) > 1
+    assert run.samples()._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def _brute_force(path: str, body: bytes):
     """Status, rows, columns and null cells of one file, read with plain Python."""
     lowered = path.lower()
