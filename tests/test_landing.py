@@ -15,7 +15,8 @@ from pyspark.errors import AnalysisException
 
 from tabletriage.operators.insights import MetricRule
 from tabletriage.plans.folder import FolderRun, process_folder, read_written, stored_results
-from tabletriage.sources.landing import discover_files
+from tabletriage.sources import readers
+from tabletriage.sources.landing import LISTING_SETTING, LISTING_TASKS, discover_files, few_listing_tasks
 from tabletriage.sources.readers import scan_folder
 
 
@@ -127,6 +128,27 @@ def test_samples_of_all_groups_share_one_shuffle(spark, mixed_folder):
     assert run.samples()._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
+def test_one_schema_is_inferred_for_parquet_files_of_one_shape(spark, scratch, monkeypatch):
+    frame = spark.range(9).selectExpr("id", "named_struct('at', timestamp_millis(id)) AS nested")
+    frame.repartition(3).write.parquet(os.path.join(scratch, "alike"))
+    frame.select("id").coalesce(1).write.parquet(os.path.join(scratch, "other"))
+    with open(os.path.join(scratch, "text.parquet"), "w") as handle:
+        handle.write("made up for the test: no Parquet file")
+    probed, probe = [], readers._probe_parquet
+    monkeypatch.setattr(readers, "_probe_parquet", lambda s, paths: probed.extend(paths) or probe(s, paths))
+    states = scan_folder(spark, scratch, persist=False).states.values()
+    assert len(probed) == 3
+    assert sorted(s.columns for s in states if s.status == "processed") == [["id"], *[["id", "nested"]] * 3]
+    assert sum(s.row_count or 0 for s in states) == 18 and [s.source_file for s in states if s.status == "failed"] == ["text.parquet"]
+
+
+def test_listing_many_paths_takes_few_tasks(spark):
+    before = spark.conf.get(LISTING_SETTING)
+    with few_listing_tasks(spark):
+        assert int(spark.conf.get(LISTING_SETTING)) <= LISTING_TASKS
+    assert spark.conf.get(LISTING_SETTING) == before
+
+
 def _brute_force(path: str, body: bytes):
     """Status, rows, columns and null cells of one file, read with plain Python."""
     lowered = path.lower()
