@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,9 +61,15 @@ def process_new_files(spark: SparkSession, input_root: str, output_root: str, re
         run = FolderRun(spark, input_root, rules=rules, mode=mode, at=at, only=handled,
                         metric_rules=metric_rules)
         try:
-            run.write_output(output_root, fmt)
-            replace_rows(spark, f"{state_root}/insights", run.insight_parts() or [run.insights()], handled, SOURCE_FILE)
-            replace_rows(spark, f"{state_root}/alerts", run.alert_parts() or [run.alerts()], handled, SOURCE_FILE)
+            run.categories
+            with ThreadPoolExecutor(max_workers=3) as pool:
+                jobs = [pool.submit(run.write_output, output_root, fmt),
+                        pool.submit(lambda: replace_rows(spark, f"{state_root}/insights", run.insight_parts() or [run.insights()],
+                                                         handled, SOURCE_FILE)),
+                        pool.submit(lambda: replace_rows(spark, f"{state_root}/alerts", run.alert_parts() or [run.alerts()],
+                                                         handled, SOURCE_FILE))]
+                for job in jobs:
+                    job.result()
             files = run.files().join(handled, SOURCE_FILE, "left")
             replace_rows(spark, f"{state_root}/files", [files], handled, SOURCE_FILE)
         finally:
