@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tabletriage.operators.insights import MetricRule
 from tabletriage.plans.folder import FolderRun, process_folder, read_written, stored_results
@@ -363,3 +364,19 @@ def test_slices_add_up_and_metric_rules_show_in_the_insights(spark, mixed_folder
     insights = stored_results(spark, reports)[1].filter("metric = 'Largest amount'")
     assert sorted((r["source_file"], r["number"]) for r in insights.collect()) == [
         ("2024/invoices.csv", 10.5), ("swapped.csv", 1.0)]
+
+
+def test_only_texts_that_may_be_numbers_are_cast(spark):
+    """A failed cast costs far more than a pattern, but the patterns must let through all that casts take."""
+    numbers = ["7", "+7", "-0007", "\x007\x01", "9223372036854775807", "2147483648", "7.", ".5", "-1.e5", "1E-3d", "3f", "0x1p3",
+               "NaN", "inf", "-Infinity"]
+    others = ["Berlin", "2024-01-02", "1,200", "true", "12 Main St", "infant", "e5", "."]
+    found = spark.createDataFrame([(text,) for text in numbers + others], "text string").select(
+        "text", F.col("text").rlike(readers.NUMBER).alias("is_cast"), F.col("text").rlike(readers.WHOLE).alias("whole"),
+        F.expr("try_cast(text AS double) IS NOT NULL").alias("number"), F.expr("try_cast(text AS bigint) IS NOT NULL").alias("bigint"),
+        readers._value_kind(F.col("text")).alias("kind")).collect()
+    assert {row.text for row in found if row.is_cast} == set(numbers)
+    assert all(row.is_cast == row.number and row.whole == row.bigint for row in found)
+    kinds = {row.text: readers.KINDS[row.kind.bit_length() - 1] for row in found}
+    assert [kinds[text] for text in ("7", "2147483648", ".5", "2024-01-02", "true", "Berlin")] == [
+        "int", "bigint", "double", "date", "boolean", "string"]
