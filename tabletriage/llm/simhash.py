@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tabletriage.llm.batches import whole_groups
 from tabletriage.llm.components import components, spanning_links
-from tabletriage.llm.storage import stored
+from tabletriage.llm.storage import stored, text_batches
 
 #: Words in a shingle, and the most bits in which linked fingerprints differ.
 SHINGLE, MAX_BITS = 4, 4
@@ -136,7 +136,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, max_bits: int = MAX_BI
     the smallest (a group without any other has a null component_id). Further columns of
     ``docs`` aren't read. An empty table gives an empty result.
     """
-    marked = stored(fingerprints(docs, size), "fingerprints")
+    with text_batches(docs.sparkSession):
+        marked = stored(fingerprints(docs, size), "fingerprints")
     distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     grouped = components(links(distinct.select("fp"), max_bits))
     grouped = distinct.join(grouped, distinct.fp == grouped.node, "left").select(

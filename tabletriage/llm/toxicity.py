@@ -29,6 +29,8 @@ GRAMS, BUCKETS, DIMENSIONS = range(3, 7), 1 << 17, 8
 #: Words in a stretch, and how sharply the most toxic ones stand out.
 STRETCH, SHARPNESS = 8, 4.0
 STEPS, RATE, DECAY = 150, 0.05, 1e-5
+#: Words whose logits a task remembers before it starts anew. Rare words would fill the memory of its Python worker.
+REMEMBERED = 100_000
 WORDS = re.compile(r"\w+")
 
 
@@ -85,6 +87,8 @@ class Model:
         """A score for each text; ``seen`` keeps the logits of words between calls."""
         if not texts:
             return np.zeros(0)
+        if len(seen) > REMEMBERED:
+            seen.clear()
         split = [WORDS.findall((text or "").lower()) for text in texts]
         new = list(set().union(*split).difference(seen))
         if new:
@@ -143,8 +147,6 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                if len(seen) > 1_000_000:
-                    seen.clear()
                 yield pa.record_batch([part["doc_id"], pa.array(shared.value.scores(part["text"].to_pylist(), seen))],
                                       names=["doc_id", "score"])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from tabletriage.llm import license_scan, quality, toxicity
@@ -109,3 +110,14 @@ def test_license_over_ten_lines(spark):
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     got = {r.doc_id: [(n.paragraph, n.family) for n in r.notices or []] for r in license_scan.find_licenses(docs).collect()}
     assert len(lines) == 10 and [family for _, family in got[1]] == ["GPL"]
+
+
+def test_a_worker_remembers_few_words(monkeypatch):
+    monkeypatch.setattr(toxicity, "REMEMBERED", 50, raising=False)
+    model = toxicity.Model(np.linspace(-1, 1, toxicity.BUCKETS), 0.0)
+    texts = [f"made up words {i} {i}a {i}b {i}c" for i in range(200)]
+    seen, scores = {}, []
+    for text in texts:
+        scores += model.scores([text], seen).tolist()
+        assert len(seen) <= 60
+    assert scores == pytest.approx(model.scores(texts, {}).tolist())

@@ -8,6 +8,7 @@ import numpy as np
 import xxhash
 
 from tabletriage.llm import simhash
+from tabletriage.llm.storage import BATCH_SETTING, TEXT_ROWS
 
 
 def plain_fingerprint(text, size=4):
@@ -84,3 +85,12 @@ def test_rows_without_id_or_without_rows(spark):
     assert got == [(4, 4), (4, 4), (None, 4), (None, None)]
     assert simhash.keep_one_per_group(docs).count() == 4
     assert simhash.near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_texts_reach_workers_in_small_batches(spark, monkeypatch):
+    """Fingerprints are written while batches are small; other jobs of the session keep their own setting."""
+    rows = []
+    monkeypatch.setattr(simhash, "stored", lambda df, name: rows.append(int(spark.conf.get(BATCH_SETTING))) or df)
+    before = spark.conf.get(BATCH_SETTING)
+    simhash.near_duplicates(spark.createDataFrame([(1, "made up text")], "doc_id long, text string"))
+    assert rows[0] == TEXT_ROWS < int(before) and spark.conf.get(BATCH_SETTING) == before
