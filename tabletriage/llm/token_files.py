@@ -19,12 +19,12 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -73,7 +73,10 @@ class WordTokenizer:
         self.path, self.seen, self.older, self.remembered = path, {}, {}, REMEMBERED
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = self.kind_for(self.tokenizer.get_vocab_size())
-        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.special = [token.content.lower().encode() for token in added.values()]
+        # New words are tokenised many at once with a special token between them, which shows where each ends.
+        self.between_id, self.between = next(((i, token.content.encode()) for i, token in added.items()), (-1, b" "))
 
     @staticmethod
     def kind_for(size: int) -> str:
@@ -95,31 +98,51 @@ class WordTokenizer:
         cls.current = None
         pa.default_memory_pool().release_unused()
 
-    def _words(self, text: str | None) -> list[bytes]:
+    def _spaced(self, text: str | None) -> bytes:
+        """The text with white space around all that is tokenised by itself."""
         octets = (text or "").encode()
         lower = octets.lower()
         if any(token in lower for token in self.special):  # these are told by their case
-            return octets.split()
-        return LAST_MARKS.sub(rb" \g<0>", lower).split()
+            return octets
+        return LAST_MARKS.sub(rb" \g<0>", lower)
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        split = list(map(self._words, texts))
+    def _tokenize(self, texts: list[bytes]) -> list[np.ndarray]:
+        encoded = self.tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        return [np.array(result.ids, dtype=self.kind) for result in encoded]
+
+    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each of some different words."""
         if len(self.seen) > self.remembered:
             self.seen, self.older = {}, self.seen
-        found = [list(map(self.seen.get, words)) for words in split]
-        new = {word for words, ids in zip(split, found, strict=True) if None in ids
-               for word, known in zip(words, ids, strict=True) if known is None}
-        self.seen.update((word, self.older[word]) for word in new & self.older.keys())
-        new, code = list(new.difference(self.seen)), np.dtype(self.kind).char
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            for word, result in zip(part, encoded, strict=True):
-                self.seen[word] = struct.pack(f"<{len(result)}{code}", *result.ids)
-        for words, ids in zip(split, found, strict=True):
-            if None in ids:
-                ids = [self.seen[word] if known is None else known for word, known in zip(words, ids, strict=True)]
-            yield b"".join(ids)
+        found = list(map(self.seen.get, words))
+        new = [word for word, known in zip(words, found, strict=True) if known is None]
+        self.seen.update((word, self.older[word]) for word in new if word in self.older)
+        unknown = [word for word in new if word not in self.seen]
+        for at in range(0, len(unknown), 10_000):
+            parts = [unknown[start:start + 100] for start in range(at, min(at + 10_000, len(unknown)), 100)]
+            for part, ids in zip(parts, self._tokenize([self.between.join(part) for part in parts]), strict=True):
+                ends = [*np.flatnonzero(ids == self.between_id), len(ids)]
+                if len(ends) == len(part):
+                    found_ids = [ids[start:end].tobytes() for start, end in zip([0, *(end + 1 for end in ends)], ends)]
+                else:  # a word holds that token itself
+                    found_ids = [each.tobytes() for each in self._tokenize(part)]
+                self.seen.update(zip(part, found_ids, strict=True))
+        return [self.seen[word] if known is None else known for word, known in zip(words, found, strict=True)]
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text. Arrow splits all of them and finds their different words, which are looked up once."""
+        split = pc.ascii_split_whitespace(pa.array(map(self._spaced, texts), pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        known = pa.array(self._ids_of(words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        ids = known.take(words.indices)
+        _, starts, octets = ids.buffers()
+        if octets is None:  # no text has a word
+            yield from [b""] * len(texts)
+            return
+        bounds = np.frombuffer(starts, np.int64)[ids.offset:][split.offsets.to_numpy()].tolist()
+        octets = memoryview(octets)
+        for start, end in zip(bounds, bounds[1:]):
+            yield bytes(octets[start:end])
 
 
 def _tokenize(docs: DataFrame, vocabulary: str, end_id: int, remembered: int) -> DataFrame:

@@ -51,3 +51,20 @@ def test_empty_table(spark, scratch, vocabulary):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_token_files(docs, scratch + "/none", vocabulary)
     assert token_files.read_token_files(spark, scratch + "/none").collect() == []
+
+
+def test_repeated_words_are_looked_up_once(vocabulary):
+    class Lookups(dict):
+        made = 0
+
+        def get(self, word):
+            self.made += 1
+            return super().get(word)
+
+    tokenizer = token_files.WordTokenizer(vocabulary)
+    tokenizer.seen = seen = Lookups()
+    texts = ["one two, three " * 500, None, "three <|startoftext|>four<|endoftext|> one"]
+    whole = Tokenizer.from_file(vocabulary)
+    assert [np.frombuffer(ids, tokenizer.kind).tolist() for ids in tokenizer.encode(texts)] == [
+        whole.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert seen.made < 10
