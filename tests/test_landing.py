@@ -143,6 +143,24 @@ def test_one_schema_is_inferred_for_parquet_files_of_one_shape(spark, scratch, m
     assert sum(s.row_count or 0 for s in states) == 18 and [s.source_file for s in states if s.status == "failed"] == ["text.parquet"]
 
 
+def test_small_text_files_share_a_task(spark, scratch):
+    for i in range(12):
+        _put(scratch, f"{i}.csv", f"sku,qty\nmade up,{i}\n".encode())
+    scan = scan_folder(spark, scratch)
+    try:
+        assert [group.ordered.rdd.getNumPartitions() for group in scan.groups] == [1]
+        assert [s.row_count for s in scan.states.values()] == [1] * 12
+    finally:
+        scan.release()
+
+
+def test_groups_of_one_category_are_not_filtered(spark, mixed_folder):
+    run = FolderRun(spark, mixed_folder, persist=False)
+    frames = [frame for _, _, frame in run._by_category()]
+    assert len(frames) == len(run.scan.groups) > 1
+    assert not any("Filter" in frame._jdf.queryExecution().analyzed().toString() for frame in frames)
+
+
 def test_listing_many_paths_takes_few_tasks(spark):
     before = spark.conf.get(LISTING_SETTING)
     with few_listing_tasks(spark):
