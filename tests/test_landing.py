@@ -161,6 +161,24 @@ def test_groups_of_one_category_are_not_filtered(spark, mixed_folder):
     assert not any("Filter" in frame._jdf.queryExecution().analyzed().toString() for frame in frames)
 
 
+def test_corrupt_parquet_files_are_probed_together(spark, scratch, monkeypatch):
+    for i in range(5):
+        _put(scratch, f"{i}.parquet", b"made up for the test: no Parquet file")
+    probed, probe = [], readers._probe_parquet
+    monkeypatch.setattr(readers, "_probe_parquet", lambda s, paths: probed.extend(paths) or probe(s, paths))
+    states = scan_folder(spark, scratch).states.values()
+    assert probed == []
+    assert [s.status for s in states] == ["failed"] * 5 and all("UNABLE_TO_INFER_SCHEMA" in s.error for s in states)
+
+
+def test_doubtful_parquet_files_of_different_shapes_are_told_apart(spark, scratch):
+    _put(scratch, "a.parquet", _parquet_bytes(pa.table({"x": [1]})))
+    _put(scratch, "b.parquet", _parquet_bytes(pa.table({"x": ["made up"]})))
+    _put(scratch, "c.parquet", b"made up for the test: no Parquet file")
+    found = readers._probe_doubtful(spark, [f"{scratch}/{name}.parquet" for name in "abc"])
+    assert [schema and schema["x"].dataType.typeName() for schema, _ in found.values()] == ["long", "string", None]
+
+
 def test_listing_many_paths_takes_few_tasks(spark):
     before = spark.conf.get(LISTING_SETTING)
     with few_listing_tasks(spark):
