@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabletriage.llm.storage import Scratch, write_table
+from tabletriage.llm.storage import Scratch, text_batches, write_table
 from tabletriage.session import work_dir
 
 #: Appended to each document.
@@ -156,6 +156,8 @@ def _tokenize(docs: DataFrame, vocabulary: str, end_id: int, remembered: int) ->
                 part = batch.slice(at, 512)
                 ids = [found + end for found in tokenizer.encode(part["text"].to_pylist())]
                 yield pa.record_batch([part["doc_id"], pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+                # Else the worker keeps what splitting the texts took, also while it waits for other work.
+                pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(tokenize, "doc_id long, ids binary")
 
@@ -190,7 +192,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     tokenizer = Tokenizer.from_file(vocabulary)
     size = max(tokenizer.get_vocab_size(), end_id + 1)
     kind = WordTokenizer.kind_for(size)
-    tokens = scratch.keep(_tokenize(docs, vocabulary, end_id, remembered))
+    with text_batches(spark):
+        tokens = scratch.keep(_tokenize(docs, vocabulary, end_id, remembered))
 
     # As many rows as the vocabulary has entries, at most.
     ranked = [row.id for row in _count(tokens, kind, size).orderBy(F.desc("n"), "id").collect()]

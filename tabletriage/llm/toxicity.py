@@ -149,6 +149,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
                 part = batch.slice(at, 256)
                 yield pa.record_batch([part["doc_id"], pa.array(shared.value.scores(part["text"].to_pylist(), seen))],
                                       names=["doc_id", "score"])
+                pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
@@ -179,5 +180,6 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 yield part.filter(pa.array(shared.value.scores(part["text"].to_pylist(), seen) < 0.5))
+                pa.default_memory_pool().release_unused()  # an idle worker would keep it
 
     return docs.mapInArrow(keep, schema)

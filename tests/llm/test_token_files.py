@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tabletriage.llm import token_files
+from tabletriage.llm import storage, token_files
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +53,21 @@ def test_empty_table(spark, scratch, vocabulary):
     assert token_files.read_token_files(spark, scratch + "/none").collect() == []
 
 
+def test_workers_get_few_texts_at_once(spark, scratch, vocabulary, monkeypatch):
+    rows_at_once = []
+
+    class Watched(storage.Scratch):
+        def keep(self, df):
+            rows_at_once.append(int(spark.conf.get(storage.BATCH_SETTING)))
+            return super().keep(df)
+
+    monkeypatch.setattr(token_files, "Scratch", Watched)
+    before = spark.conf.get(storage.BATCH_SETTING)
+    token_files.write_token_files(spark.createDataFrame([(1, "one two")], "doc_id long, text string"), scratch + "/few", vocabulary)
+    assert rows_at_once == [storage.TEXT_ROWS]
+    assert spark.conf.get(storage.BATCH_SETTING) == before
+
+
 def test_repeated_words_are_looked_up_once(vocabulary):
     class Lookups(dict):
         made = 0
