@@ -16,6 +16,7 @@ from tabletriage.plans.catalog import read_table, union_all
 from tabletriage.plans.orders import unique_lines
 from tabletriage.plans.stock import REORDER_THRESHOLD, stock
 from tabletriage.plans.stores import write_table
+from tabletriage.session import work_dir
 
 
 def customer_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,6 +112,13 @@ def reference_values(rows: DataFrame, column: str, targets: DataFrame, target: s
         "alike", F.lower(F.trim("value"))).join(alike, "alike", "left").select("value", "rows", found.alias("found"))
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` written to a new work folder and read back, so that it is computed once and its size is known."""
+    path = work_dir(df.sparkSession, "references")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def check_references(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """How many rows of each referring column lead somewhere; rows that don't are written whole to ``quarantine``.
 
@@ -120,8 +128,9 @@ def check_references(spark: SparkSession, tables_dir: str, quarantine: str | Non
     checked = []
     for table, column, target_table, target in REFERENCES:
         rows = read_table(spark, tables_dir, table)
-        values = reference_values(rows, column, read_table(spark, tables_dir, target_table), target)
-        orphans = values.where("found = 'orphan'").select(F.col("value").alias(column))
+        values = _written(reference_values(rows, column, read_table(spark, tables_dir, target_table), target))
+        # Written by themselves, few orphans are broadcast instead of shuffling all rows whole to find theirs.
+        orphans = _written(values.where("found = 'orphan'").select(F.col("value").alias(column)))
         name = f"{table}.{column}"
         write_table(spark, rows.join(orphans, column, "left_semi").select(rows.columns), f"quarantine/{name}",
                     f"{quarantine}/{name}" if quarantine else None)

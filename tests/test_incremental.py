@@ -111,3 +111,26 @@ def test_orphan_rows_are_set_aside_whole(spark, odd, scratch):
         assert orphans.columns == read_table(spark, odd, table).columns
         assert orphans.count() == row.orphans
         assert row.missing + row.exact + row.loose + row.orphans == row.rows
+
+
+def test_few_orphans_are_found_without_shuffling_whole_rows(spark, scratch, monkeypatch):
+    spark.range(20_000).selectExpr("cast(id as string) as employee_id", "cast(id + 1 as string) as manager_id").coalesce(
+        1).write.parquet(f"{scratch}/staff_roster.parquet")
+    monkeypatch.setattr(feeds, "REFERENCES", (("staff_roster", "manager_id", "staff_roster", "employee_id"),))
+    monkeypatch.setattr(feeds, "read_table", lambda spark, folder, name: spark.read.parquet(f"{folder}/{name}.parquet"))
+    plans, write_table = [], feeds.write_table
+
+    def watched(spark, df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write_table(spark, df, *args)
+
+    monkeypatch.setattr(feeds, "write_table", watched)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "20000")  # less than the employees take
+    try:
+        found = feeds.check_references(spark, scratch, f"{scratch}/quarantine").first()
+    finally:
+        spark.conf.set(setting, before)
+    assert (found.exact, found.orphans) == (19_999, 1)
+    assert "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
